@@ -93,8 +93,13 @@ def follower_count_quantiles(edges: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
-def distinct_followers_estimate(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``followee, followers_estimate``: HyperLogLog++ count of distinct followers."""
+def distinct_followers_estimate(edges: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``followee, followers_estimate``: HyperLogLog count of distinct followers.
+
+    DataSketches HLL sketches stay a short list of coupons for small groups and
+    grow to ``2^lg_config_k`` registers (about 0.8% error at 14) only for
+    accounts with many followers, so memory follows the data, not the group count.
+    """
     return edges.groupBy(F.col("dst").alias("followee")).agg(
-        F.approx_count_distinct("src", rsd).cast("double").alias("followers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("src", lg_config_k)).cast("double").alias("followers_estimate")
     )

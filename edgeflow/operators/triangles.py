@@ -40,7 +40,17 @@ def weighted_pairs(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
 
-def _ranked_up(w: DataFrame) -> Column:
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to ``spark.checkpoint.dir`` and read from there.
+
+    The weighted pairs and ranked edges feed several joins each; storing them
+    once avoids recomputing them per branch and cuts the lineage, so a lost
+    executor costs a re-read rather than a rerun from the raw input.
+    """
+    return df.checkpoint(eager=True)
+
+
+def _ranked_up(_: DataFrame) -> Column:
     """True when dst ranks above src (more distinct neighbour pairs, then larger id)."""
     return (F.col("dst_deg") > F.col("src_deg")) | (
         (F.col("dst_deg") == F.col("src_deg")) & (F.col("dst") > F.col("src"))
@@ -56,19 +66,23 @@ def _with_ranks(w: DataFrame) -> DataFrame:
     )
 
 
-def cycles(w: DataFrame) -> DataFrame:
+def cycles(w: DataFrame, replicate: bool = False) -> DataFrame:
     """Directed 3-cycles on distinct vertices, each once: ``a, b, c, weight``.
 
     ``a`` is the lowest-ranked vertex of the cycle a->b->c->a and ``weight``
-    is ``A[a,b] A[b,c] A[c,a]``.
+    is ``A[a,b] A[b,c] A[c,a]``.  With ``replicate`` the wedge and closing
+    joins read broadcast copies of the edges, so neither join shuffles; the
+    caller proves the edges small enough first.
     """
     plain = w.where(F.col("src") != F.col("dst"))
-    ranked = _with_ranks(plain)
-    up = _ranked_up(ranked)
+    ranked = _stored(_with_ranks(plain).withColumn("up", _ranked_up(plain)))
+    up = F.col("up")
     out_hi = ranked.where(up).select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("w").alias("w1"))
     in_hi = ranked.where(~up).select(F.col("dst").alias("a"), F.col("src").alias("c"), F.col("w").alias("w3"))
-    wedges = out_hi.join(in_hi, "a").where(F.col("b") != F.col("c"))
     middle = plain.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("w").alias("w2"))
+    if replicate:
+        in_hi, middle = F.broadcast(in_hi), F.broadcast(middle)
+    wedges = out_hi.join(in_hi, "a").where(F.col("b") != F.col("c"))
     return wedges.join(middle, ["b", "c"]).select(
         "a", "b", "c", (F.col("w1") * F.col("w2") * F.col("w3")).alias("weight")
     )
@@ -96,7 +110,7 @@ def closed_triples(edges: DataFrame) -> DataFrame:
     ``weight = A[a,b] A[b,c] A[c,a]`` is the number of edge-row triples that
     form the walk; the weights sum to trace(A^3).
     """
-    w = weighted_pairs(edges)
+    w = _stored(weighted_pairs(edges))
     cyc = cycles(w).select(
         F.inline(
             F.array(
@@ -126,11 +140,11 @@ def closed_walks(edges: DataFrame) -> DataFrame:
     ).drop("_k")
 
 
-def _trace_parts(edges: DataFrame) -> DataFrame:
+def _trace_parts(edges: DataFrame, replicate: bool = False) -> DataFrame:
     """One row: ``cyc`` (cycle weights), ``two`` (loop round trips), ``loop3``."""
-    w = weighted_pairs(edges)
+    w = _stored(weighted_pairs(edges))
     parts = (
-        cycles(w).select(F.col("weight").alias("cyc"), F.lit(0).cast("long").alias("two"), F.lit(0).cast("long").alias("loop3"))
+        cycles(w, replicate).select(F.col("weight").alias("cyc"), F.lit(0).cast("long").alias("two"), F.lit(0).cast("long").alias("loop3"))
         .unionByName(_loop_round_trips(w).select(F.lit(0).cast("long").alias("cyc"), F.col("weight").alias("two"), F.lit(0).cast("long").alias("loop3")))
         .unionByName(_loops(w).select(F.lit(0).cast("long").alias("cyc"), F.lit(0).cast("long").alias("two"), (F.col("s") ** 3).cast("long").alias("loop3")))
     )
@@ -150,15 +164,11 @@ def _count_rows(df: DataFrame, name: str) -> DataFrame:
 def _literal_closed_count(edges: DataFrame, strategy: str, double_round_trips: bool) -> DataFrame:
     """Closing rows counted the literal way: path join, then closing join."""
     if strategy == "shuffle":
-        paths = two_hop_paths(edges, "shuffle", double_round_trips)
-        closed = close_paths(paths, edges, "shuffle")
-        return _count_rows(closed, "n")
-    small = checked_broadcast(edges.select("src", "dst"))
-    if small is None:
-        return None
-    paths = two_hop_paths(edges, "broadcast", double_round_trips)
-    closed = close_paths(paths, edges, "broadcast" if strategy == "broadcast" else "auto")
-    return _count_rows(closed, "n")
+        first, second = "shuffle", "shuffle"
+    else:
+        first, second = "broadcast", "auto"
+    paths = two_hop_paths(edges, first, double_round_trips)
+    return _count_rows(close_paths(paths, edges, second), "n")
 
 
 def triangle_count(
@@ -173,15 +183,21 @@ def triangle_count(
     ``double_round_trips`` each round trip a->b->a counts twice in the path
     step, as in the chained job: the count becomes
     ``(trace(A^3) + sum_a A[a,a] A^2[a,a]) div 3``.
+
+    ``auto`` and ``broadcast`` use the degree-ordered plan, ``broadcast``
+    with both joins map-side when the edges pass the size check (else as
+    ``auto``).  ``shuffle`` and ``mixed`` list every two-hop path first:
+    ``shuffle`` with sort-merge joins, ``mixed`` with the path join against
+    replicated edges (size-checked) and an ordinary closing join.
     """
     if strategy not in TRIANGLE_STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; expected one of {TRIANGLE_STRATEGIES}")
     edges = filter_max_id(edges.select("src", "dst"), max_id)
-    if strategy != "auto":
+    if strategy in ("shuffle", "mixed"):
         n = _literal_closed_count(edges, strategy, double_round_trips)
-        if n is not None:
-            return n.select(F.expr("n div 3").alias("triangles"))
-    p = _trace_parts(edges)
+        return n.select(F.expr("n div 3").alias("triangles"))
+    replicate = strategy == "broadcast" and checked_broadcast(edges) is not None
+    p = _trace_parts(edges, replicate)
     n = 3 * F.col("cyc") + 3 * F.col("two") + F.col("loop3")
     if double_round_trips:
         n = n + F.col("two") + F.col("loop3")
