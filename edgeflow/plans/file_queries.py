@@ -56,6 +56,16 @@ TRIANGLE_COUNT_BOUNDED_SQL = f"""WITH {EDGE_PARSE_CTE}, {_bounded_closed_walks(1
 SELECT count(*) // 3 AS triangles FROM cw"""
 
 
+def triangle_count_bounded_shuffle(spark: SparkSession, folder: str) -> DataFrame:
+    """The bounded count the literal way: every two-hop path, then the closing join, both shuffled."""
+    return triangle_count(raw_edges(spark, folder), max_id=10000, strategy="shuffle")
+
+
+def triangle_count_bounded_mixed(spark: SparkSession, folder: str) -> DataFrame:
+    """The bounded count with the path join against replicated edges and a planner-chosen closing join."""
+    return triangle_count(raw_edges(spark, folder), max_id=10000, strategy="mixed")
+
+
 def triangle_count_replicated(spark: SparkSession, folder: str) -> DataFrame:
     """Triangles among ids at most 50,000, filtered edges stored for later jobs."""
     out = fresh_folder(spark, "triangle_count_replicated")

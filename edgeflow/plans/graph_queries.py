@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeflow.operators import degrees, edges as ed, lists, mutual, paths, quality, reach, triangles as tri
+from edgeflow.sources.lines import parse_path_lines
 from edgeflow.sources.tables import read_table
 
 EDGES_CTE = "e AS (SELECT follower AS src, followee AS dst FROM follows WHERE followee IS NOT NULL)"
@@ -355,3 +356,22 @@ FOLLOWS_QUALITY_REPORT_SQL = """SELECT count(*) AS rows,
   count(*) FILTER (WHERE followed_at IS NULL) AS null_followed_at,
   (SELECT count(*) FROM (SELECT follower AS id FROM follows UNION SELECT followee FROM follows WHERE followee IS NOT NULL)) AS accounts
 FROM follows"""
+
+
+def two_hop_paths_replicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-hop paths with the edge list replicated to every task when it is proven small."""
+    return paths.two_hop_paths(follow_edge_list(spark, folder), "broadcast")
+
+
+def tagged_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow edges keyed by source beside stored path endpoints keyed by their end."""
+    stored, _ = parse_path_lines(read_table(spark, folder, "path_lines"))
+    return ed.tagged_union(follow_edge_list(spark, folder), stored.select("a", "b", "c"))
+
+
+TAGGED_UNION_SQL = f"""WITH {EDGES_CTE}, ql AS (SELECT string_split(regexp_replace(line, '\\r$', ''), ',') AS parts FROM path_lines),
+qf AS (SELECT trim(parts[1], ' ' || chr(9)) AS g1, trim(parts[2], ' ' || chr(9)) AS g2, trim(parts[3], ' ' || chr(9)) AS g3, len(parts) AS k FROM ql),
+pp AS (SELECT TRY_CAST(g1 AS BIGINT) AS a, TRY_CAST(g3 AS BIGINT) AS c FROM qf
+  WHERE coalesce(k >= 3 AND regexp_full_match(g1, '-?[0-9]+') AND regexp_full_match(g2, '-?[0-9]+') AND regexp_full_match(g3, '-?[0-9]+')
+    AND TRY_CAST(g1 AS BIGINT) IS NOT NULL AND TRY_CAST(g2 AS BIGINT) IS NOT NULL AND TRY_CAST(g3 AS BIGINT) IS NOT NULL, false))
+SELECT src AS node, 'from' AS tag, src, dst FROM e UNION ALL SELECT c AS node, 'to' AS tag, a AS src, c AS dst FROM pp"""

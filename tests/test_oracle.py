@@ -15,6 +15,8 @@ TABLES = ["follows", "edge_lines", "path_lines", "post_lines", "follow_events"]
 
 CASES = [
     (fq.triangle_count_bounded, fq.TRIANGLE_COUNT_BOUNDED_SQL),
+    (fq.triangle_count_bounded_shuffle, fq.TRIANGLE_COUNT_BOUNDED_SQL),
+    (fq.triangle_count_bounded_mixed, fq.TRIANGLE_COUNT_BOUNDED_SQL),
     (fq.triangle_count_replicated, fq.TRIANGLE_COUNT_REPLICATED_SQL),
     (fq.triangle_count_chained, fq.TRIANGLE_COUNT_CHAINED_SQL),
     (fq.filter_edge_file, fq.FILTER_EDGE_FILE_SQL),
@@ -29,6 +31,8 @@ CASES = [
     (gq.reverse_edges, gq.REVERSE_EDGES_SQL),
     (gq.edge_incidence, gq.EDGE_INCIDENCE_SQL),
     (gq.two_hop_paths, gq.TWO_HOP_PATHS_SQL),
+    (gq.two_hop_paths_replicated, gq.TWO_HOP_PATHS_SQL),
+    (gq.tagged_union, gq.TAGGED_UNION_SQL),
     (gq.path_endpoints, gq.PATH_ENDPOINTS_SQL),
     (gq.mutual_follows, gq.MUTUAL_FOLLOWS_SQL),
     (gq.close_paths, gq.CLOSE_PATHS_SQL),
