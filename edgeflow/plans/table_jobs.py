@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 from edgeflow.operators.quality import clean_follow_edges
 from edgeflow.operators.tokens import token_count
 from edgeflow.sources.lines import read_lines
+from edgeflow.sources.runs import append_run, commit, latest_committed, new_run_id
 from edgeflow.sources.sinks import write_counts
 
 
 def clean_follow_edges_job(follows: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
-    """Write the clean edge table and the quarantined rows; a rerun replaces both."""
+    """Write the clean edge table and the quarantined rows; returns the clean table.
+
+    Each run appends a new committed run to both tables, and readers see the
+    newest committed one, so a rerun replaces the table and never adds to it.
+    """
+    spark = follows.sparkSession
     clean, bad = clean_follow_edges(follows)
-    clean.write.mode("overwrite").parquet(table_dir)
-    bad.write.mode("overwrite").parquet(quarantine_dir)
-    return follows.sparkSession.read.parquet(table_dir)
+    run_id = new_run_id()
+    append_run(clean, table_dir, run_id)
+    append_run(bad, quarantine_dir, run_id)
+    commit(spark, f"{table_dir}/_runs", spark.range(1).select(F.lit(run_id).alias("run")))
+    return latest_committed(spark, table_dir, f"{table_dir}/_runs")
 
 
 # A stored count line: "(" token "," count ")"; the token may hold commas,

@@ -2,6 +2,7 @@
 
 Every job checkpoints its source offsets and operator state into a folder
 it is given, so a stopped job restarts where it left off.  Outputs are
-written by micro-batch into ``batch_id=N`` folders: a batch replayed after a
-failure overwrites its own folder, so nothing is lost or counted twice.
+appended by micro-batch as ``batch_id=N`` partitions: a batch replayed after
+a failure finds its partition written and skips it, so nothing is lost,
+counted twice or deleted.
 """

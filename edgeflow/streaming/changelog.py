@@ -1,7 +1,7 @@
 """Idempotent micro-batch tables.
 
-``batch_writer`` turns a micro-batch into one ``batch_id=N`` folder per
-output table, overwritten if the batch is replayed.  ``latest`` reads such a
+``batch_writer`` appends a micro-batch as one ``batch_id=N`` partition per
+output table, skipped if a replayed batch finds it already written.  ``latest`` reads such a
 table of updated rows back as the current value per key (the row of the
 highest batch), a merge done at read time.
 """
@@ -13,27 +13,36 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
-from pyspark.errors import AnalysisException
+
+from edgeflow.sources.runs import read_if_present
 
 
 def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``make(batch)`` to ``path/batch_id=N`` for each output."""
+    """A ``foreachBatch`` function appending ``make(batch)`` as partition ``batch_id=N`` of each output.
+
+    A micro-batch replayed after a restart carries the same rows; an output
+    that already holds its ``batch_id`` is skipped, so nothing is written
+    twice and nothing is deleted.  Each write is one job whose files appear
+    only when it commits.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         for path, make in outputs.items():
-            make(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            stored = read_if_present(spark, path)
+            if stored is not None and stored.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+                continue
+            make(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
 
     return write
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All batch folders of a table with their ``batch_id``; empty before the first batch."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
+    stored = read_if_present(spark, path)
+    if stored is None:
         return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", IntegerType())]))
+    return stored
 
 
 def latest(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -113,6 +113,11 @@ def hourly_windows(spark: SparkSession, run: StreamRun, events: DataFrame | None
     done = read_batches(spark, run.output, HOURLY_SCHEMA).drop("batch_id")
     if events is None:
         return done
+    # Windows close in time order, so only events after the last written
+    # window can fall in an open one; the time filter reaches the scan.
+    last_done = done.agg(F.max("window_start")).first()[0]
+    if last_done is not None:
+        events = events.where(F.col("event_time") >= F.lit(last_done) + F.expr("INTERVAL 1 HOUR"))
     fresh = ev.on_time(events).dropDuplicates(["event_id"])
     tail = ev.hourly_activity(fresh).join(done.select("window_start"), "window_start", "left_anti")
     return done.unionByName(tail)

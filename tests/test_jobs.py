@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from edgeflow.plans import edge_jobs
 from edgeflow.plans.table_jobs import clean_follow_edges_job, token_count_job
 from edgeflow.sources.lines import read_lines
+from edgeflow.sources.runs import latest_committed
 
 # Export lines made up for the test, with a header, bad lines and a repeat.
 LINES = [
@@ -80,4 +81,4 @@ def test_clean_edges_rerun_replaces(spark, scratch):
     for _ in range(2):
         clean = clean_follow_edges_job(follows, f"{scratch}/clean", f"{scratch}/bad")
         assert [(r.src, r.dst, r.n) for r in clean.collect()] == [(1, 2, 2)]
-        assert spark.read.parquet(f"{scratch}/bad").count() == 2
+        assert latest_committed(spark, f"{scratch}/bad", f"{scratch}/clean/_runs").count() == 2
