@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from edgeflow.operators.broadcast import checked_broadcast
 from edgeflow.operators.edges import filter_max_id
 from edgeflow.operators.paths import close_paths, two_hop_paths
+from edgeflow.session import stored
 
 TRIANGLE_STRATEGIES = ("auto", "shuffle", "broadcast", "mixed")
 
@@ -40,17 +41,7 @@ def weighted_pairs(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to ``spark.checkpoint.dir`` and read from there.
-
-    The weighted pairs and ranked edges feed several joins each; storing them
-    once avoids recomputing them per branch and cuts the lineage, so a lost
-    executor costs a re-read rather than a rerun from the raw input.
-    """
-    return df.checkpoint(eager=True)
-
-
-def _ranked_up(_: DataFrame) -> Column:
+def _ranked_up() -> Column:
     """True when dst ranks above src (more distinct neighbour pairs, then larger id)."""
     return (F.col("dst_deg") > F.col("src_deg")) | (
         (F.col("dst_deg") == F.col("src_deg")) & (F.col("dst") > F.col("src"))
@@ -75,7 +66,7 @@ def cycles(w: DataFrame, replicate: bool = False) -> DataFrame:
     caller proves the edges small enough first.
     """
     plain = w.where(F.col("src") != F.col("dst"))
-    ranked = _stored(_with_ranks(plain).withColumn("up", _ranked_up(plain)))
+    ranked = stored(_with_ranks(plain).withColumn("up", _ranked_up()))
     up = F.col("up")
     out_hi = ranked.where(up).select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("w").alias("w1"))
     in_hi = ranked.where(~up).select(F.col("dst").alias("a"), F.col("src").alias("c"), F.col("w").alias("w3"))
@@ -110,7 +101,7 @@ def closed_triples(edges: DataFrame) -> DataFrame:
     ``weight = A[a,b] A[b,c] A[c,a]`` is the number of edge-row triples that
     form the walk; the weights sum to trace(A^3).
     """
-    w = _stored(weighted_pairs(edges))
+    w = stored(weighted_pairs(edges))
     cyc = cycles(w).select(
         F.inline(
             F.array(
@@ -142,7 +133,7 @@ def closed_walks(edges: DataFrame) -> DataFrame:
 
 def _trace_parts(edges: DataFrame, replicate: bool = False) -> DataFrame:
     """One row: ``cyc`` (cycle weights), ``two`` (loop round trips), ``loop3``."""
-    w = _stored(weighted_pairs(edges))
+    w = stored(weighted_pairs(edges))
     parts = (
         cycles(w, replicate).select(F.col("weight").alias("cyc"), F.lit(0).cast("long").alias("two"), F.lit(0).cast("long").alias("loop3"))
         .unionByName(_loop_round_trips(w).select(F.lit(0).cast("long").alias("cyc"), F.col("weight").alias("two"), F.lit(0).cast("long").alias("loop3")))

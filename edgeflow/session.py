@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -22,3 +22,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A folder path under the checkpoint root that no run has used yet."""
     return f"{checkpoint_root(spark)}/edgeflow/{label}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to ``spark.checkpoint.dir`` and read back from there.
+
+    For intermediate tables that feed several joins: each use reads the stored
+    rows instead of recomputing them, and the lineage is cut, so a lost
+    executor costs a re-read rather than a rerun from the raw input.
+    """
+    return df.checkpoint(eager=True)

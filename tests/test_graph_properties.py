@@ -173,3 +173,18 @@ def test_degree_estimates(spark):
     for value, p in ((q.p50, 0.5), (q.p90, 0.9), (q.p99, 0.99)):
         ranks = [i for i, c in enumerate(counts, 1) if c == value]
         assert ranks and min(abs(r - p * len(counts)) for r in ranks) <= 0.01 * len(counts) + 1
+
+
+def test_salted_path_join_equals_plain_join(spark):
+    from edgeflow.operators import paths
+    from edgeflow.operators.skew import salted_join
+
+    edge_list = skewed_graph(9)
+    e = spark.createDataFrame(edge_list, "src long, dst long")
+    plain = Counter(tuple(r) for r in paths.two_hop_paths(e, "shuffle").collect())
+    salted = Counter(tuple(r) for r in paths.two_hop_paths(e, rows_per_task=5).collect())
+    assert salted == plain
+    left = e.selectExpr("src AS a", "dst AS b")
+    right = e.selectExpr("src AS b", "dst AS c")
+    plan_rows = salted_join(left, right, "b", rows_per_task=5)
+    assert "_salt" not in plan_rows.columns and plan_rows.count() == sum(plain.values())
