@@ -91,6 +91,20 @@ p2 AS (SELECT * FROM p UNION ALL SELECT * FROM p WHERE a = c)
 SELECT count(*) // 3 AS triangles FROM p2 JOIN eb ON eb.src = p2.c AND eb.dst = p2.a"""
 
 
+def triangle_count_chained_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The chained job's stage sizes: stored edges, stored paths, closing rows, and the count."""
+    out = fresh_folder(spark, "triangle_count_chained_report")
+    return edge_jobs.triangle_count_chained(read_table(spark, folder, "edge_lines"), out, 5000).report
+
+
+TRIANGLE_COUNT_CHAINED_REPORT_SQL = f"""WITH {EDGE_PARSE_CTE},
+eb AS (SELECT src, dst FROM pe WHERE ok AND src <= 5000 AND dst <= 5000),
+p AS (SELECT x.src AS a, x.dst AS b, y.dst AS c FROM eb x JOIN eb y ON x.dst = y.src),
+p2 AS (SELECT * FROM p UNION ALL SELECT * FROM p WHERE a = c),
+cr AS (SELECT count(*) AS n FROM p2 JOIN eb ON eb.src = p2.c AND eb.dst = p2.a)
+SELECT (SELECT count(*) FROM eb) AS edges, (SELECT count(*) FROM p2) AS paths, n AS closing_rows, n // 3 AS triangles FROM cr"""
+
+
 def filter_edge_file(spark: SparkSession, folder: str) -> DataFrame:
     """Validated edges with both ids at most 1,000, stored as edge lines."""
     out = fresh_folder(spark, "filter_edge_file")

@@ -19,6 +19,7 @@ CASES = [
     (fq.triangle_count_bounded_mixed, fq.TRIANGLE_COUNT_BOUNDED_SQL),
     (fq.triangle_count_replicated, fq.TRIANGLE_COUNT_REPLICATED_SQL),
     (fq.triangle_count_chained, fq.TRIANGLE_COUNT_CHAINED_SQL),
+    (fq.triangle_count_chained_report, fq.TRIANGLE_COUNT_CHAINED_REPORT_SQL),
     (fq.filter_edge_file, fq.FILTER_EDGE_FILE_SQL),
     (fq.ingest_edge_lines, fq.INGEST_EDGE_LINES_SQL),
     (fq.edge_file_report, fq.EDGE_FILE_REPORT_SQL),
