@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeflow.functions.parsing import parse_id_fields
+from edgeflow.functions.parsing import with_parsed_ids
 from edgeflow.sources.lines import parse_path_lines
 
 
@@ -80,11 +80,8 @@ def edge_file_report(lines: DataFrame) -> DataFrame:
     is each (file, line) group's size minus one.  Grouping by (file, line)
     first keeps a big file spread over many tasks.
     """
-    _, valid = parse_id_fields(F.col("line"), ["src", "dst"])
-    per_text = lines.groupBy("file", "line").agg(
-        F.count(F.lit(1)).alias("k"),
-        F.first(valid).alias("ok"),
-    )
+    per_text = lines.groupBy("file", "line").agg(F.count(F.lit(1)).alias("k"))
+    per_text = with_parsed_ids(per_text, "line", ["src", "dst"], "ok")
     return per_text.groupBy("file").agg(
         F.sum("k").alias("lines"),
         F.sum(F.when(F.col("ok"), F.col("k")).otherwise(0)).cast("long").alias("well_formed"),
