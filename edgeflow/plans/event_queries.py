@@ -92,8 +92,10 @@ SELECT day, rank, followee, net FROM r WHERE rank <= 10"""
 def apply_follow_events(spark: SparkSession, folder: str) -> DataFrame:
     """The following pairs after the event stream is merged into the snapshot."""
     run = _run(spark, "apply_follow_events")
+    follows = read_table(spark, folder, "follows")
     es.pair_decisions_stream(_events(spark, folder), run)
-    return es.current_pairs(spark, read_table(spark, folder, "follows"), run)
+    es.compact_pairs(spark, follows, run, f"{run.output}-pairs")
+    return es.current_pairs(spark, follows, run, f"{run.output}-pairs")
 
 
 APPLY_FOLLOW_EVENTS_SQL = f"WITH {EVENTS_CTE}, {FINAL_PAIRS_CTE}\nSELECT follower, followee FROM fin"
@@ -112,8 +114,10 @@ UNION ALL SELECT follower, followee, 'removed' AS change FROM (SELECT * FROM st
 def triangle_count_after_events(spark: SparkSession, folder: str) -> DataFrame:
     """Directed triangles of the follow graph after all events, kept current by the stream."""
     run = _run(spark, "triangle_count_after_events")
+    follows = read_table(spark, folder, "follows")
     es.pair_decisions_stream(_events(spark, folder), run)
-    return es.current_triangle_count(spark, read_table(spark, folder, "follows"), run)
+    es.compact_pairs(spark, follows, run, f"{run.output}-pairs")
+    return es.current_triangle_count(spark, follows, run, f"{run.output}-pairs")
 
 
 TRIANGLE_COUNT_AFTER_EVENTS_SQL = f"""WITH {EVENTS_CTE}, {FINAL_PAIRS_CTE}

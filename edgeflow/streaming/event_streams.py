@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from edgeflow.operators import events as ev
 from edgeflow.operators.triangles import triangle_count
+from edgeflow.sources.runs import append_run, commit, new_run_id, read_if_present
 from edgeflow.streaming.changelog import batch_writer, latest, read_batches
 
 
@@ -162,15 +163,64 @@ DECISION_SCHEMA = (
 )
 
 
-def current_pairs(spark: SparkSession, follows: DataFrame, run: StreamRun) -> DataFrame:
-    """The follow pair set now: snapshot pairs merged by pair with the latest decisions."""
+PAIR_TABLE_COLUMNS = ["follower", "followee", "in_start", "last"]
+
+
+def _snapshot(spark: SparkSession, table_dir: str | None) -> tuple[DataFrame | None, int]:
+    """The newest committed pair table and the last batch folded into it."""
+    if table_dir is None:
+        return None, -1
+    runs = read_if_present(spark, f"{table_dir}/_runs")
+    if runs is None:
+        return None, -1
+    newest = runs.orderBy(F.col("run").desc()).first()
+    table = spark.read.parquet(table_dir).where(F.col("run") == newest["run"]).select(*PAIR_TABLE_COLUMNS)
+    return table, newest["upto_batch"]
+
+
+def _merged_pairs(spark: SparkSession, follows: DataFrame, run: StreamRun, table_dir: str | None, upto: int | None):
+    base, done = _snapshot(spark, table_dir)
+    if base is None:
+        base = ev.start_pairs(follows).select(
+            "follower", "followee", F.lit(True).alias("in_start"), F.lit(None).cast(DECISION_SCHEMA["last"].dataType).alias("last")
+        )
+    batches = read_batches(spark, run.output, DECISION_SCHEMA).where(F.col("batch_id") > done)
+    if upto is not None:
+        batches = batches.where(F.col("batch_id") <= upto)
+    fresh = batches.groupBy("follower", "followee").agg(F.max("last").alias("new_last"))
+    merged = base.join(fresh, ["follower", "followee"], "full_outer").select(
+        "follower",
+        "followee",
+        F.coalesce(F.col("in_start"), F.lit(False)).alias("in_start"),
+        F.greatest(F.col("last"), F.col("new_last")).alias("last"),
+    )
+    return merged
+
+
+def compact_pairs(spark: SparkSession, follows: DataFrame, run: StreamRun, table_dir: str) -> None:
+    """Merge the decisions written so far into the follow pair table, by pair.
+
+    The pair table keeps, per pair, whether it was in the snapshot and its
+    latest decision.  Each compaction appends a new committed run holding the
+    merged table and the last batch folded in; nothing is deleted.
+    """
     batches = read_batches(spark, run.output, DECISION_SCHEMA)
-    decisions = batches.groupBy("follower", "followee").agg(F.max("last").alias("last"))
-    merged = ev.merge_decisions(ev.start_pairs(follows), decisions)
-    return merged.where("in_final").select("follower", "followee")
+    upto = batches.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return
+    run_id = new_run_id()
+    append_run(_merged_pairs(spark, follows, run, table_dir, upto), table_dir, run_id)
+    commit(spark, f"{table_dir}/_runs", spark.range(1).select(F.lit(run_id).alias("run"), F.lit(upto).alias("upto_batch")))
+
+
+def current_pairs(spark: SparkSession, follows: DataFrame, run: StreamRun, table_dir: str | None = None) -> DataFrame:
+    """The follow pair set now: the pair table (or the snapshot) merged by pair with newer decisions."""
+    merged = _merged_pairs(spark, follows, run, table_dir, None)
+    keep = F.coalesce(F.col("last.action") == "follow", F.col("in_start"))
+    return merged.where(keep).select("follower", "followee")
 
 
-def current_triangle_count(spark: SparkSession, follows: DataFrame, run: StreamRun) -> DataFrame:
+def current_triangle_count(spark: SparkSession, follows: DataFrame, run: StreamRun, table_dir: str | None = None) -> DataFrame:
     """Directed triangles of the current pair set, each pair one edge."""
-    pairs = current_pairs(spark, follows, run)
+    pairs = current_pairs(spark, follows, run, table_dir)
     return triangle_count(pairs.select(F.col("follower").alias("src"), F.col("followee").alias("dst")))

@@ -48,7 +48,9 @@ def test_event_streams_survive_restart_and_redelivery(spark, scratch):
         es.daily_net_stream(stream_table(spark, src, "follow_events"), runs["daily"])
         es.hourly_activity_stream(stream_table(spark, src, "follow_events"), runs["hourly"])
 
+    follows = spark.createDataFrame([(10, 20), (1, 2), (5, 6), (5, None)], "follower long, followee long")
     run_all()
+    es.compact_pairs(spark, follows, runs["pairs"], f"{scratch}/pair_table")
     # A second file: new events plus a redelivery of events 1 and 2.
     land(spark, src, "b", EVENTS[4:] + EVENTS[:2])
     run_all()
@@ -64,10 +66,13 @@ def test_event_streams_survive_restart_and_redelivery(spark, scratch):
     counts = {r.followee: (r.follows, r.unfollows, r.net) for r in es.follower_counts(spark, runs["count"]).collect()}
     assert counts == {20: (2, 1, 1), 21: (1, 0, 1), 2: (1, 1, 0)}
 
-    follows = spark.createDataFrame([(10, 20), (1, 2), (5, 6), (5, None)], "follower long, followee long")
     pairs = {tuple(r) for r in es.current_pairs(spark, follows, runs["pairs"]).collect()}
     assert pairs == {(11, 20), (13, 21), (1, 2), (5, 6)}
     assert pairs == {tuple(r) for r in ev.apply_follow_events(follows, whole).collect()}
+    # The pair table folded in the first file only; newer batches merge on read.
+    assert {tuple(r) for r in es.current_pairs(spark, follows, runs["pairs"], f"{scratch}/pair_table").collect()} == pairs
+    es.compact_pairs(spark, follows, runs["pairs"], f"{scratch}/pair_table")
+    assert {tuple(r) for r in es.current_pairs(spark, follows, runs["pairs"], f"{scratch}/pair_table").collect()} == pairs
 
     daily = {(str(r.day), r.rank, r.followee, r.net) for r in es.trending_accounts(spark, runs["daily"]).collect()}
     assert daily == {("2026-07-01", 1, 20, 1), ("2026-07-01", 2, 21, 1), ("2026-07-02", 1, 2, 0)}
