@@ -73,6 +73,8 @@ def cycles(w: DataFrame, replicate: bool = False) -> DataFrame:
     middle = plain.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("w").alias("w2"))
     if replicate:
         in_hi, middle = F.broadcast(in_hi), F.broadcast(middle)
+    # No salting is needed here: a vertex pairs only neighbours ranked above
+    # it, which number at most sqrt(2 * pairs), so no key holds a large share.
     wedges = out_hi.join(in_hi, "a").where(F.col("b") != F.col("c"))
     return wedges.join(middle, ["b", "c"]).select(
         "a", "b", "c", (F.col("w1") * F.col("w2") * F.col("w3")).alias("weight")
