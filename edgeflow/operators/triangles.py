@@ -122,7 +122,7 @@ def closed_triples(edges: DataFrame) -> DataFrame:
             )
         )
     )
-    loops = _loops(w).select("a", F.col("a").alias("b"), F.col("a").alias("c"), (F.col("s") ** 3).cast("long").alias("weight"))
+    loops = _loops(w).select("a", F.col("a").alias("b"), F.col("a").alias("c"), (F.col("s") * F.col("s") * F.col("s")).alias("weight"))
     return cyc.unionByName(two).unionByName(loops)
 
 
@@ -139,7 +139,7 @@ def _trace_parts(edges: DataFrame, replicate: bool = False) -> DataFrame:
     parts = (
         cycles(w, replicate).select(F.col("weight").alias("cyc"), F.lit(0).cast("long").alias("two"), F.lit(0).cast("long").alias("loop3"))
         .unionByName(_loop_round_trips(w).select(F.lit(0).cast("long").alias("cyc"), F.col("weight").alias("two"), F.lit(0).cast("long").alias("loop3")))
-        .unionByName(_loops(w).select(F.lit(0).cast("long").alias("cyc"), F.lit(0).cast("long").alias("two"), (F.col("s") ** 3).cast("long").alias("loop3")))
+        .unionByName(_loops(w).select(F.lit(0).cast("long").alias("cyc"), F.lit(0).cast("long").alias("two"), (F.col("s") * F.col("s") * F.col("s")).alias("loop3")))
     )
     return parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("cyc", "two", "loop3")])
 
