@@ -49,7 +49,8 @@ def raw_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def triangle_count_bounded(spark: SparkSession, folder: str) -> DataFrame:
     """Directed triangles among ids at most 10,000 of the raw edge files."""
-    return triangle_count(raw_edges(spark, folder), max_id=10000)
+    out = fresh_folder(spark, "triangle_count_bounded")
+    return edge_jobs.triangle_count_bounded(read_table(spark, folder, "edge_lines"), f"{out}/quarantine", 10000)
 
 
 TRIANGLE_COUNT_BOUNDED_SQL = f"""WITH {EDGE_PARSE_CTE}, {_bounded_closed_walks(10000)}
