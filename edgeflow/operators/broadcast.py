@@ -18,11 +18,19 @@ _BYTES_PER_COLUMN = 8
 _ROW_OVERHEAD = 16
 
 
+def max_broadcast_rows(df: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> int:
+    """How many rows of ``df`` fit in ``max_bytes``."""
+    return max_bytes // (_ROW_OVERHEAD + _BYTES_PER_COLUMN * max(1, len(df.columns)))
+
+
+def bounded_count(df: DataFrame, limit: int) -> int:
+    """The row count of ``df`` if at most ``limit``, else ``limit + 1``; the check stops early."""
+    return df.limit(limit + 1).count()
+
+
 def checked_broadcast(df: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame | None:
     """``F.broadcast(df)`` when its rows fit in ``max_bytes``, else ``None``."""
-    max_rows = max_bytes // (_ROW_OVERHEAD + _BYTES_PER_COLUMN * max(1, len(df.columns)))
-    # Counting at most max_rows + 1 rows bounds the check itself.
-    seen = df.limit(max_rows + 1).count()
-    if seen > max_rows:
+    max_rows = max_broadcast_rows(df, max_bytes)
+    if bounded_count(df, max_rows) > max_rows:
         return None
     return F.broadcast(df)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeflow.operators.broadcast import checked_broadcast
+from edgeflow.operators.broadcast import bounded_count, max_broadcast_rows
 
 # Target join output rows per task for a hot key.
 DEFAULT_ROWS_PER_TASK = 20_000_000
@@ -41,22 +41,24 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_task: int
     Columns are ``key`` followed by the other columns of both sides, as in
     ``left.join(right, key)``.  The hot-key table has at most
     total output / ``rows_per_task`` rows; it is broadcast only after a size
-    check, and when it is too large the plain join is used.
+    check; without hot keys, or with too many to replicate, the plain join
+    is used.
     """
-    nl = left.groupBy(key).agg(F.count(F.lit(1)).alias("nl"))
-    nr = right.groupBy(key).agg(F.count(F.lit(1)).alias("nr"))
-    hot = (
-        nl.join(nr, key)
-        .select(
-            key,
-            F.ceil(F.col("nl") * F.col("nr") / F.lit(rows_per_task)).cast("long").alias("salts"),
-            (F.col("nl") >= F.col("nr")).alias("left_split"),
-        )
-        .where(F.col("salts") > 1)
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    sides = left.select(key, one.alias("l"), zero.alias("r")).unionByName(right.select(key, zero.alias("l"), one.alias("r")))
+    counts = sides.groupBy(key).agg(F.sum("l").alias("nl"), F.sum("r").alias("nr"))
+    hot = counts.where(F.col("nl") * F.col("nr") > rows_per_task).select(
+        key,
+        F.ceil(F.col("nl") * F.col("nr") / F.lit(rows_per_task)).cast("long").alias("salts"),
+        (F.col("nl") >= F.col("nr")).alias("left_split"),
     )
-    small = checked_broadcast(hot)
-    if small is None:
+    limit = max_broadcast_rows(hot)
+    n_hot = bounded_count(hot, limit)
+    if n_hot == 0 or n_hot > limit:
+        # No hot key: the plain join is balanced.  Too many to replicate:
+        # adaptive execution's skew split is the fallback.
         return left.join(right, key)
+    small = F.broadcast(hot)
     lhs = _salted(left, key, small.select(key, "salts", F.col("left_split").alias("_split")), "_split")
     rhs = _salted(right, key, small.select(key, "salts", (~F.col("left_split")).alias("_split")), "_split")
     return lhs.join(rhs, [key, "_salt"]).drop("_salt")
