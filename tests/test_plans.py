@@ -40,3 +40,25 @@ def test_strategies_pick_their_joins(spark):
     assert "SortMergeJoin" in plan_of(shuffled)
     replicated = paths.two_hop_paths(e, "broadcast")
     assert "BroadcastHashJoin" in plan_of(replicated)
+
+
+def test_broadcast_needs_a_proven_size(spark):
+    from edgeflow.operators.broadcast import checked_broadcast
+
+    e = edges_of(spark, "1,2 2,3 3,1 1,3")
+    assert checked_broadcast(e, max_bytes=10_000) is not None
+    assert checked_broadcast(e, max_bytes=40) is None
+    assert tri.triangle_count(e, strategy="broadcast").first().triangles == 1
+
+
+def test_salted_join_falls_back_without_replicable_hot_keys(spark):
+    from edgeflow.operators import skew
+
+    e = edges_of(spark, " ".join(f"{i},0 0,{i}" for i in range(1, 30)))
+    left = e.selectExpr("src AS a", "dst AS b")
+    right = e.selectExpr("src AS b", "dst AS c")
+    plain = sorted(tuple(r) for r in left.join(right, "b").collect())
+    assert sorted(tuple(r) for r in skew.salted_join(left, right, "b", rows_per_task=10**9).collect()) == plain
+    salted = skew.salted_join(left, right, "b", rows_per_task=7)
+    assert "_salt" in plan_of(salted)
+    assert sorted(tuple(r) for r in salted.collect()) == plain
