@@ -48,28 +48,29 @@ def _ranked_up() -> Column:
     )
 
 
-def _with_ranks(w: DataFrame) -> DataFrame:
-    ends = w.select(F.col("src").alias("v")).unionByName(w.select(F.col("dst").alias("v")))
+def _ranked(w: DataFrame) -> DataFrame:
+    """``src, dst, w, up``, stored once: every pair with whether dst ranks above src.
+
+    Ranks count distinct neighbour pairs without self-follows.  Self-follow
+    rows are kept (with ``up`` unset) so the walks through them read the
+    same stored table.
+    """
+    plain = w.where(F.col("src") != F.col("dst"))
+    ends = plain.select(F.col("src").alias("v")).unionByName(plain.select(F.col("dst").alias("v")))
     deg = ends.groupBy("v").agg(F.count(F.lit(1)).alias("deg"))
-    return (
-        w.join(deg.select(F.col("v").alias("src"), F.col("deg").alias("src_deg")), "src")
-        .join(deg.select(F.col("v").alias("dst"), F.col("deg").alias("dst_deg")), "dst")
+    ranked = (
+        w.join(deg.select(F.col("v").alias("src"), F.col("deg").alias("src_deg")), "src", "left")
+        .join(deg.select(F.col("v").alias("dst"), F.col("deg").alias("dst_deg")), "dst", "left")
+        .select("src", "dst", "w", _ranked_up().alias("up"))
     )
+    return stored(ranked)
 
 
-def cycles(w: DataFrame, replicate: bool = False) -> DataFrame:
-    """Directed 3-cycles on distinct vertices, each once: ``a, b, c, weight``.
-
-    ``a`` is the lowest-ranked vertex of the cycle a->b->c->a and ``weight``
-    is ``A[a,b] A[b,c] A[c,a]``.  With ``replicate`` the wedge and closing
-    joins read broadcast copies of the edges, so neither join shuffles; the
-    caller proves the edges small enough first.
-    """
-    plain = w.where(F.col("src") != F.col("dst"))
-    ranked = stored(_with_ranks(plain).withColumn("up", _ranked_up()))
+def _cycles_of_ranked(ranked: DataFrame, replicate: bool) -> DataFrame:
+    plain = ranked.where(F.col("src") != F.col("dst"))
     up = F.col("up")
-    out_hi = ranked.where(up).select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("w").alias("w1"))
-    in_hi = ranked.where(~up).select(F.col("dst").alias("a"), F.col("src").alias("c"), F.col("w").alias("w3"))
+    out_hi = plain.where(up).select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("w").alias("w1"))
+    in_hi = plain.where(~up).select(F.col("dst").alias("a"), F.col("src").alias("c"), F.col("w").alias("w3"))
     middle = plain.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("w").alias("w2"))
     if replicate:
         in_hi, middle = F.broadcast(in_hi), F.broadcast(middle)
@@ -81,6 +82,18 @@ def cycles(w: DataFrame, replicate: bool = False) -> DataFrame:
     )
 
 
+def cycles(w: DataFrame, replicate: bool = False) -> DataFrame:
+    """Directed 3-cycles on distinct vertices, each once: ``a, b, c, weight``.
+
+    ``w`` holds ``src, dst, w`` with each pair once.  ``a`` is the
+    lowest-ranked vertex of the cycle a->b->c->a and ``weight`` is
+    ``A[a,b] A[b,c] A[c,a]``.  With ``replicate`` the wedge and closing joins
+    read broadcast copies of the edges, so neither join shuffles; the caller
+    proves the edges small enough first.
+    """
+    return _cycles_of_ranked(_ranked(w), replicate)
+
+
 def _loops(w: DataFrame) -> DataFrame:
     return w.where(F.col("src") == F.col("dst")).select(F.col("src").alias("a"), F.col("w").alias("s"))
 
@@ -103,8 +116,8 @@ def closed_triples(edges: DataFrame) -> DataFrame:
     ``weight = A[a,b] A[b,c] A[c,a]`` is the number of edge-row triples that
     form the walk; the weights sum to trace(A^3).
     """
-    w = stored(weighted_pairs(edges))
-    cyc = cycles(w).select(
+    w = _ranked(weighted_pairs(edges))
+    cyc = _cycles_of_ranked(w, False).select(
         F.inline(
             F.array(
                 F.struct("a", "b", "c", "weight"),
@@ -135,9 +148,9 @@ def closed_walks(edges: DataFrame) -> DataFrame:
 
 def _trace_parts(edges: DataFrame, replicate: bool = False) -> DataFrame:
     """One row: ``cyc`` (cycle weights), ``two`` (loop round trips), ``loop3``."""
-    w = stored(weighted_pairs(edges))
+    w = _ranked(weighted_pairs(edges))
     parts = (
-        cycles(w, replicate).select(F.col("weight").alias("cyc"), F.lit(0).cast("long").alias("two"), F.lit(0).cast("long").alias("loop3"))
+        _cycles_of_ranked(w, replicate).select(F.col("weight").alias("cyc"), F.lit(0).cast("long").alias("two"), F.lit(0).cast("long").alias("loop3"))
         .unionByName(_loop_round_trips(w).select(F.lit(0).cast("long").alias("cyc"), F.col("weight").alias("two"), F.lit(0).cast("long").alias("loop3")))
         .unionByName(_loops(w).select(F.lit(0).cast("long").alias("cyc"), F.lit(0).cast("long").alias("two"), (F.col("s") * F.col("s") * F.col("s")).alias("loop3")))
     )
