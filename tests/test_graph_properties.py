@@ -188,3 +188,18 @@ def test_salted_path_join_equals_plain_join(spark):
     right = e.selectExpr("src AS b", "dst AS c")
     plan_rows = salted_join(left, right, "b", rows_per_task=5)
     assert "_salt" not in plan_rows.columns and plan_rows.count() == sum(plain.values())
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), max_size=40))
+def test_bounds_never_lower_counts(spark, edge_list):
+    e = spark.createDataFrame(edge_list, "src long, dst long")
+    rows = sorted(
+        (tuple(r) for r in tri.triangle_counts_by_bound(e, [3, 6, 9, None]).collect()),
+        key=lambda r: float("inf") if r[0] is None else r[0],
+    )
+    for lower, higher in zip(rows, rows[1:]):
+        assert all(x <= y for x, y in zip(lower[1:], higher[1:]))
+    reverse = e.selectExpr("dst AS src", "src AS dst")
+    for bound in (6, None):
+        assert tri.triangle_count(reverse, max_id=bound).first() == tri.triangle_count(e, max_id=bound).first()
