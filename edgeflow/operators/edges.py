@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -94,3 +94,22 @@ def first_edge(edges: DataFrame) -> DataFrame:
 def sorted_lines(lines: DataFrame) -> DataFrame:
     """Lines in byte order, duplicates kept (a range-partitioned sort)."""
     return lines.orderBy("line")
+
+
+def first_row(df: DataFrame, order_by: list[str] | None = None) -> DataFrame:
+    """One row of ``df``: any row, or the first in ``order_by`` order.
+
+    An ordered limit of one plans as a per-task top-1 and a merge, never a
+    full sort; an empty input gives no row.
+    """
+    return df.limit(1) if not order_by else df.orderBy(*order_by).limit(1)
+
+
+def observed_count(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
+    """``df`` with a row counter that fills when an action runs over it.
+
+    Counting during the pass that writes the rows reports sizes without a
+    second pass; ``observation.get["n"]`` holds the count afterwards.
+    """
+    observation = Observation(name)
+    return df.observe(observation, F.count(F.lit(1)).alias("n")), observation

@@ -79,3 +79,13 @@ def test_bounds_and_per_account(spark):
     assert per_account == {1: 2, 2: 1, 3: 3, 10: 1}
     assert sum(per_account.values()) == tri.closed_walk_count(e).first().n
     assert rows(tri.triangle_list(e)) == [(1, 2, 3), (1, 10, 3)]
+
+
+def test_first_row_and_observed_count(spark):
+    e = edges_of(spark, "5,1 2,9 2,3 2,3")
+    assert rows(ed.first_row(e, ["src", "dst"])) == [(2, 3)]
+    assert ed.first_row(e).count() == 1
+    assert ed.first_row(e.where("src > 100"), ["src"]).count() == 0
+    counted, seen = ed.observed_count(e)
+    counted.write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] == 4
