@@ -148,7 +148,11 @@ def closed_walks(edges: DataFrame) -> DataFrame:
 
 def _trace_parts(edges: DataFrame, replicate: bool = False) -> DataFrame:
     """One row: ``cyc`` (cycle weights), ``two`` (loop round trips), ``loop3``."""
-    w = _ranked(weighted_pairs(edges))
+    return _trace_parts_of_pairs(weighted_pairs(edges), replicate)
+
+
+def _trace_parts_of_pairs(pairs: DataFrame, replicate: bool = False) -> DataFrame:
+    w = _ranked(pairs)
     parts = (
         _cycles_of_ranked(w, replicate).select(F.col("weight").alias("cyc"), F.lit(0).cast("long").alias("two"), F.lit(0).cast("long").alias("loop3"))
         .unionByName(_loop_round_trips(w).select(F.lit(0).cast("long").alias("cyc"), F.col("weight").alias("two"), F.lit(0).cast("long").alias("loop3")))
@@ -210,6 +214,25 @@ def triangle_count(
     return p.select(n.alias("n")).select(F.expr("n div 3").alias("triangles"))
 
 
+def triangle_count_estimate(edges: DataFrame, fraction: float = 1.0, seed: int = 0) -> DataFrame:
+    """One row ``triangles_estimate``: the triangle count, exact or from sampled pairs.
+
+    With ``fraction < 1`` each distinct pair is kept with that probability,
+    chosen by a hash of the pair and ``seed`` so a rerun keeps the same
+    sample, and each part of the trace is divided by the probability that
+    all of its pairs survive (unbiased, after Tsourakakis et al., KDD 2009).
+    ``fraction = 1`` gives the exact count, trace(A^3) div 3.
+    """
+    p = float(fraction)
+    if p >= 1.0:
+        return triangle_count(edges).selectExpr("CAST(triangles AS DOUBLE) AS triangles_estimate")
+    buckets = 1 << 20
+    keep = F.pmod(F.xxhash64("src", "dst", F.lit(seed)), F.lit(buckets)) < F.lit(int(p * buckets))
+    parts = _trace_parts_of_pairs(weighted_pairs(edges.select("src", "dst")).where(keep))
+    trace = (3 * F.col("cyc") + 3 * F.col("two")) / F.lit(p**3) + F.col("loop3") / F.lit(p)
+    return parts.select((trace / 3).cast("double").alias("triangles_estimate"))
+
+
 def triangles_per_account(edges: DataFrame) -> DataFrame:
     """``account, closed_walks = (A^3)[v,v]`` for every account with closed walks."""
     return (

@@ -106,13 +106,11 @@ TRIANGLE_COUNT_SQL = f"WITH {EDGES_CTE}\nSELECT count(*) // 3 AS triangles FROM
 def triangle_count_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Triangle count as a double.
 
-    The degree-ordered plan is exact and costs O(edges^1.5) however skewed
-    the graph, which is within the budget of a sampling estimator's pass, so
-    the estimate is the exact count.
+    The degree-ordered plan costs O(edges^1.5) however skewed the graph, so
+    the whole graph is counted (sampling fraction 1): a sampled estimate
+    cannot promise a 10% error on every run of a small graph.
     """
-    return tri.triangle_count(follow_edge_list(spark, folder)).selectExpr(
-        "CAST(triangles AS DOUBLE) AS triangles_estimate"
-    )
+    return tri.triangle_count_estimate(follow_edge_list(spark, folder), fraction=1.0)
 
 
 def triangles_per_account(spark: SparkSession, folder: str) -> DataFrame:

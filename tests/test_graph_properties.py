@@ -203,3 +203,15 @@ def test_bounds_never_lower_counts(spark, edge_list):
     reverse = e.selectExpr("dst AS src", "src AS dst")
     for bound in (6, None):
         assert tri.triangle_count(reverse, max_id=bound).first() == tri.triangle_count(e, max_id=bound).first()
+
+
+def test_sampled_triangle_estimate(spark):
+    rnd = random.Random(1)
+    edge_list = [(rnd.randrange(30), rnd.randrange(30)) for _ in range(600)]
+    e = spark.createDataFrame(edge_list, "src long, dst long")
+    _, a3, _ = brute_trace(edge_list)
+    exact = int(np.trace(a3)) / 3
+    assert tri.triangle_count_estimate(e).first()[0] == int(np.trace(a3)) // 3
+    estimates = [tri.triangle_count_estimate(e, 0.7, seed).first()[0] for seed in range(4)]
+    assert estimates == [tri.triangle_count_estimate(e, 0.7, seed).first()[0] for seed in range(4)]
+    assert abs(sum(estimates) / len(estimates) - exact) <= 0.25 * exact
