@@ -146,7 +146,7 @@ SELECT x.src AS a, x.dst AS b, y.dst AS c FROM q x JOIN q y ON x.dst = y.src
 JOIN q z ON z.src = y.dst AND z.dst = x.src WHERE x.src < x.dst AND x.src < y.dst"""
 
 
-# The id bounds of the original jobs, and no bound.
+# The id bounds the report compares: the usual job bounds and no bound at all.
 BOUNDS = [1000, 5000, 10000, 50000, None]
 
 
