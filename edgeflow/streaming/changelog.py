@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from edgeflow.sources.runs import read_if_present
+from edgeflow.sources.runs import append_run, commit, new_run_id, read_if_present
 
 
 def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
@@ -49,3 +49,53 @@ def latest(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Per key, the values written by the highest batch."""
     picked = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def _snapshot(spark: SparkSession, table_dir: str | None) -> tuple[DataFrame | None, int]:
+    if table_dir is None:
+        return None, -1
+    runs = read_if_present(spark, f"{table_dir}/_runs")
+    if runs is None:
+        return None, -1
+    newest = runs.orderBy(F.col("run").desc()).first()
+    return spark.read.parquet(table_dir).where(F.col("run") == newest["run"]).drop("run"), newest["upto_batch"]
+
+
+def current(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keys: list[str],
+    values: list[str],
+    table_dir: str | None = None,
+    last_batch: int | None = None,
+) -> DataFrame:
+    """The current value per key: the compacted snapshot, if any, updated by newer batches.
+
+    ``last_batch`` ignores batches after it, for a consistent compaction.
+    """
+    snapshot, upto = _snapshot(spark, table_dir)
+    batches = read_batches(spark, path, schema).where(F.col("batch_id") > upto)
+    if last_batch is not None:
+        batches = batches.where(F.col("batch_id") <= last_batch)
+    if snapshot is not None:
+        batches = snapshot.withColumn("batch_id", F.lit(upto)).unionByName(batches.select(*keys, *values, "batch_id"))
+    return latest(batches, keys, values)
+
+
+def compact(
+    spark: SparkSession, path: str, schema: StructType, keys: list[str], values: list[str], table_dir: str
+) -> None:
+    """Fold every batch written so far into a new committed snapshot at ``table_dir``.
+
+    Readers then merge only batches newer than the snapshot; nothing is deleted.
+    """
+    upto = read_batches(spark, path, schema).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return
+    _, done = _snapshot(spark, table_dir)
+    if done >= upto:
+        return
+    run_id = new_run_id()
+    append_run(current(spark, path, schema, keys, values, table_dir, upto), table_dir, run_id)
+    commit(spark, f"{table_dir}/_runs", spark.range(1).select(F.lit(run_id).alias("run"), F.lit(upto).alias("upto_batch")))

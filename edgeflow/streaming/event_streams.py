@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from edgeflow.operators import events as ev
 from edgeflow.operators.triangles import triangle_count
 from edgeflow.sources.runs import append_run, commit, new_run_id, read_if_present
-from edgeflow.streaming.changelog import batch_writer, latest, read_batches
+from edgeflow.streaming.changelog import batch_writer, compact, current, read_batches
 
 
 @dataclass
@@ -70,9 +70,14 @@ def follower_count_stream(events: DataFrame, run: StreamRun, available_now: bool
 COUNT_SCHEMA = StructType().add("followee", "long").add("follows", "long").add("unfollows", "long").add("net", "long")
 
 
-def follower_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Current ``followee, follows, unfollows, net``."""
-    return latest(read_batches(spark, run.output, COUNT_SCHEMA), ["followee"], ["follows", "unfollows", "net"])
+def follower_counts(spark: SparkSession, run: StreamRun, table_dir: str | None = None) -> DataFrame:
+    """Current ``followee, follows, unfollows, net`` (from the compacted table at ``table_dir``, if given)."""
+    return current(spark, run.output, COUNT_SCHEMA, ["followee"], ["follows", "unfollows", "net"], table_dir)
+
+
+def compact_follower_counts(spark: SparkSession, run: StreamRun, table_dir: str) -> None:
+    """Fold the counts written so far into a snapshot table."""
+    compact(spark, run.output, COUNT_SCHEMA, ["followee"], ["follows", "unfollows", "net"], table_dir)
 
 
 # ---- hourly activity ----------------------------------------------------------
@@ -137,12 +142,17 @@ def daily_net_stream(events: DataFrame, run: StreamRun, available_now: bool = Tr
 NET_SCHEMA = StructType().add("day", "date").add("followee", "long").add("net", "long")
 
 
-def trending_accounts(spark: SparkSession, run: StreamRun, k: int = 10) -> DataFrame:
+def trending_accounts(spark: SparkSession, run: StreamRun, k: int = 10, table_dir: str | None = None) -> DataFrame:
     """``day, rank, followee, net``: the k largest current nets per day."""
-    net = latest(read_batches(spark, run.output, NET_SCHEMA), ["day", "followee"], ["net"])
+    net = current(spark, run.output, NET_SCHEMA, ["day", "followee"], ["net"], table_dir)
     return ev.top_daily(net, k)
 
 
+def compact_daily_net(spark: SparkSession, run: StreamRun, table_dir: str) -> None:
+    """Fold the daily nets written so far into a snapshot table."""
+    compact(spark, run.output, NET_SCHEMA, ["day", "followee"], ["net"], table_dir)
+
+
 # ---- merge into the follow graph ----------------------------------------------
 
 def pair_decisions_stream(events: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from edgeflow.operators.tokens import token_count
-from edgeflow.streaming.changelog import batch_writer, latest, read_batches
+from edgeflow.streaming.changelog import batch_writer, compact, current
 from edgeflow.streaming.event_streams import StreamRun, _finish, _start
 
 
@@ -20,6 +20,11 @@ def token_count_stream(lines: DataFrame, run: StreamRun, available_now: bool = T
 TOKEN_SCHEMA = StructType().add("token", "string").add("n", "long")
 
 
-def token_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Current ``token, n``."""
-    return latest(read_batches(spark, run.output, TOKEN_SCHEMA), ["token"], ["n"])
+def token_counts(spark: SparkSession, run: StreamRun, table_dir: str | None = None) -> DataFrame:
+    """Current ``token, n`` (from the compacted table at ``table_dir``, if given)."""
+    return current(spark, run.output, TOKEN_SCHEMA, ["token"], ["n"], table_dir)
+
+
+def compact_token_counts(spark: SparkSession, run: StreamRun, table_dir: str) -> None:
+    """Fold the counts written so far into a snapshot table."""
+    compact(spark, run.output, TOKEN_SCHEMA, ["token"], ["n"], table_dir)

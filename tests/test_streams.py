@@ -5,7 +5,7 @@ import pyspark.sql.functions as F
 from edgeflow.operators import events as ev
 from edgeflow.sources.tables import stream_table
 from edgeflow.streaming import event_streams as es
-from edgeflow.streaming.token_streams import token_count_stream, token_counts
+from edgeflow.streaming.token_streams import compact_token_counts, token_count_stream, token_counts
 
 SCHEMA = "event_id long, follower long, followee long, action string, event_time timestamp_ntz, received_at timestamp_ntz"
 
@@ -65,6 +65,9 @@ def test_event_streams_survive_restart_and_redelivery(spark, scratch):
 
     counts = {r.followee: (r.follows, r.unfollows, r.net) for r in es.follower_counts(spark, runs["count"]).collect()}
     assert counts == {20: (2, 1, 1), 21: (1, 0, 1), 2: (1, 1, 0)}
+    es.compact_follower_counts(spark, runs["count"], f"{scratch}/count_table")
+    folded = es.follower_counts(spark, runs["count"], f"{scratch}/count_table").collect()
+    assert {r.followee: (r.follows, r.unfollows, r.net) for r in folded} == counts
 
     pairs = {tuple(r) for r in es.current_pairs(spark, follows, runs["pairs"]).collect()}
     assert pairs == {(11, 20), (13, 21), (1, 2), (5, 6)}
@@ -91,8 +94,12 @@ def test_token_stream_counts_every_line_once(spark, scratch):
     spark.createDataFrame([(1, 1, 7, "a b"), (1, 2, 7, "a")], schema).write.parquet(f"{src}/post_lines.parquet")
     run = es.StreamRun(f"{scratch}/t/ckpt", f"{scratch}/t/out")
     token_count_stream(stream_table(spark, src, "post_lines"), run)
+    compact_token_counts(spark, run, f"{scratch}/t/table")
     spark.createDataFrame([(2, 1, 8, "b  c"), (1, 2, 7, "a")], schema).write.mode("append").parquet(f"{src}/post_lines.parquet")
     token_count_stream(stream_table(spark, src, "post_lines"), run)
     token_count_stream(stream_table(spark, src, "post_lines"), run)
     got = {r.token: r.n for r in token_counts(spark, run).collect()}
     assert got == {"a": 3, "b": 2, "c": 1, "": 1}
+    assert {r.token: r.n for r in token_counts(spark, run, f"{scratch}/t/table").collect()} == got
+    compact_token_counts(spark, run, f"{scratch}/t/table")
+    assert {r.token: r.n for r in token_counts(spark, run, f"{scratch}/t/table").collect()} == got
