@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: id parsing and tokenization."""
 
-from edgeflow.functions.parsing import parse_id_fields, strip_one_cr
+from edgeflow.functions.parsing import parse_id_fields, strip_one_cr, with_parsed_ids
 from edgeflow.functions.tokens import split_tokens
 
-__all__ = ["parse_id_fields", "split_tokens", "strip_one_cr"]
+__all__ = ["parse_id_fields", "split_tokens", "strip_one_cr", "with_parsed_ids"]

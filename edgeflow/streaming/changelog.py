@@ -51,7 +51,8 @@ def latest(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _snapshot(spark: SparkSession, table_dir: str | None) -> tuple[DataFrame | None, int]:
+def latest_snapshot(spark: SparkSession, table_dir: str | None) -> tuple[DataFrame | None, int]:
+    """The newest committed snapshot at ``table_dir`` and the last batch folded into it."""
     if table_dir is None:
         return None, -1
     runs = read_if_present(spark, f"{table_dir}/_runs")
@@ -74,7 +75,7 @@ def current(
 
     ``last_batch`` ignores batches after it, for a consistent compaction.
     """
-    snapshot, upto = _snapshot(spark, table_dir)
+    snapshot, upto = latest_snapshot(spark, table_dir)
     batches = read_batches(spark, path, schema).where(F.col("batch_id") > upto)
     if last_batch is not None:
         batches = batches.where(F.col("batch_id") <= last_batch)
@@ -93,7 +94,7 @@ def compact(
     upto = read_batches(spark, path, schema).agg(F.max("batch_id")).first()[0]
     if upto is None:
         return
-    _, done = _snapshot(spark, table_dir)
+    _, done = latest_snapshot(spark, table_dir)
     if done >= upto:
         return
     run_id = new_run_id()

@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from edgeflow.operators import events as ev
 from edgeflow.operators.triangles import triangle_count
-from edgeflow.sources.runs import append_run, commit, new_run_id, read_if_present
-from edgeflow.streaming.changelog import batch_writer, compact, current, read_batches
+from edgeflow.sources.runs import append_run, commit, new_run_id
+from edgeflow.streaming.changelog import batch_writer, compact, current, latest_snapshot, read_batches
 
 
 @dataclass
@@ -176,21 +176,11 @@ DECISION_SCHEMA = (
 PAIR_TABLE_COLUMNS = ["follower", "followee", "in_start", "last"]
 
 
-def _snapshot(spark: SparkSession, table_dir: str | None) -> tuple[DataFrame | None, int]:
-    """The newest committed pair table and the last batch folded into it."""
-    if table_dir is None:
-        return None, -1
-    runs = read_if_present(spark, f"{table_dir}/_runs")
-    if runs is None:
-        return None, -1
-    newest = runs.orderBy(F.col("run").desc()).first()
-    table = spark.read.parquet(table_dir).where(F.col("run") == newest["run"]).select(*PAIR_TABLE_COLUMNS)
-    return table, newest["upto_batch"]
-
-
 def _merged_pairs(spark: SparkSession, follows: DataFrame, run: StreamRun, table_dir: str | None, upto: int | None):
-    base, done = _snapshot(spark, table_dir)
-    if base is None:
+    base, done = latest_snapshot(spark, table_dir)
+    if base is not None:
+        base = base.select(*PAIR_TABLE_COLUMNS)
+    else:
         base = ev.start_pairs(follows).select(
             "follower", "followee", F.lit(True).alias("in_start"), F.lit(None).cast(DECISION_SCHEMA["last"].dataType).alias("last")
         )
