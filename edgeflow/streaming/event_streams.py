@@ -30,13 +30,15 @@ class StreamRun:
     output: str
 
 
-def _start(df: DataFrame, run: StreamRun, write, mode: str, available_now: bool) -> StreamingQuery:
+def start_query(df: DataFrame, run: StreamRun, write, mode: str, available_now: bool) -> StreamingQuery:
+    """Start ``df`` into ``write`` per micro-batch: until caught up, or every 10 seconds."""
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", run.checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
+def finish_query(query: StreamingQuery, available_now: bool) -> StreamingQuery:
+    """Wait for a caught-up run to end and raise its failure, if any."""
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
@@ -50,7 +52,7 @@ def dedup_events_stream(events: DataFrame, run: StreamRun, quarantine: str, avai
     """Append each event once, action normalized; unknown actions to ``quarantine`` once each."""
     once = events.dropDuplicates(["event_id"])
     write = batch_writer({run.output: ev.valid_events, quarantine: ev.invalid_events})
-    return _finish(_start(once, run, write, "append", available_now), available_now)
+    return finish_query(start_query(once, run, write, "append", available_now), available_now)
 
 
 def clean_events(spark: SparkSession, run: StreamRun, schema: StructType) -> DataFrame:
@@ -64,7 +66,7 @@ def follower_count_stream(events: DataFrame, run: StreamRun, available_now: bool
     """Running follows, unfollows and net per followee, updated each micro-batch."""
     counts = ev.follower_change_counts(events)
     write = batch_writer({run.output: lambda b: b})
-    return _finish(_start(counts, run, write, "update", available_now), available_now)
+    return finish_query(start_query(counts, run, write, "update", available_now), available_now)
 
 
 COUNT_SCHEMA = StructType().add("followee", "long").add("follows", "long").add("unfollows", "long").add("net", "long")
@@ -102,7 +104,7 @@ def hourly_activity_stream(events: DataFrame, run: StreamRun, available_now: boo
     if wall_clock:
         hourly = hourly.withColumn("window_start", F.col("window_start").cast("timestamp_ntz"))
     write = batch_writer({run.output: lambda b: b})
-    return _finish(_start(hourly, run, write, "append", available_now), available_now)
+    return finish_query(start_query(hourly, run, write, "append", available_now), available_now)
 
 
 HOURLY_SCHEMA = StructType().add("window_start", "timestamp").add("follows", "long").add("unfollows", "long")
@@ -136,7 +138,7 @@ def daily_net_stream(events: DataFrame, run: StreamRun, available_now: bool = Tr
     once = ev.valid_events(events).dropDuplicates(["event_id"])
     net = ev.daily_net_gain(once)
     write = batch_writer({run.output: lambda b: b})
-    return _finish(_start(net, run, write, "update", available_now), available_now)
+    return finish_query(start_query(net, run, write, "update", available_now), available_now)
 
 
 NET_SCHEMA = StructType().add("day", "date").add("followee", "long").add("net", "long")
@@ -162,7 +164,7 @@ def pair_decisions_stream(events: DataFrame, run: StreamRun, available_now: bool
     redelivered events leave it unchanged.
     """
     write = batch_writer({run.output: ev.pair_decisions})
-    return _finish(_start(events, run, write, "append", available_now), available_now)
+    return finish_query(start_query(events, run, write, "append", available_now), available_now)
 
 
 DECISION_SCHEMA = (

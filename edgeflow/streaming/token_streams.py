@@ -8,13 +8,13 @@ from pyspark.sql.types import StructType
 
 from edgeflow.operators.tokens import token_count
 from edgeflow.streaming.changelog import batch_writer, compact, current
-from edgeflow.streaming.event_streams import StreamRun, _finish, _start
+from edgeflow.streaming.event_streams import StreamRun, finish_query, start_query
 
 
 def token_count_stream(lines: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
     """Running ``token, n`` over every line that has arrived; changed counts written per batch."""
     write = batch_writer({run.output: lambda b: b})
-    return _finish(_start(token_count(lines), run, write, "update", available_now), available_now)
+    return finish_query(start_query(token_count(lines), run, write, "update", available_now), available_now)
 
 
 TOKEN_SCHEMA = StructType().add("token", "string").add("n", "long")
