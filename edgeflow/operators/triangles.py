@@ -17,10 +17,11 @@ in-degree times out-degree and explodes at hubs.  It splits the trace into
   three rotations of (a,a,c) with weight ``A[a,a] A[a,c] A[c,a]``.
 
 Parallel edges are collapsed first and carried as weights, so each join key
-is a distinct pair or vertex.  ``strategy`` also offers the literal plans:
-path join plus closing join, shuffled (``shuffle``), both joins replicated
-(``broadcast``), or only the first replicated (``mixed``).  Every strategy
-returns the same numbers.
+is a distinct pair or vertex.  ``broadcast`` runs this plan with both joins
+against replicated edges once their size is proven small.  ``strategy`` also
+offers the literal plans, path join plus closing join: shuffled
+(``shuffle``) or with only the path join replicated (``mixed``).  Every
+strategy returns the same numbers.
 """
 
 from __future__ import annotations
