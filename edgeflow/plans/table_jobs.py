@@ -24,7 +24,7 @@ def clean_follow_edges_job(follows: DataFrame, table_dir: str, quarantine_dir: s
     append_run(clean, table_dir, run_id)
     append_run(bad, quarantine_dir, run_id)
     commit(spark, f"{table_dir}/_runs", spark.range(1).select(F.lit(run_id).alias("run")))
-    return latest_committed(spark, table_dir, f"{table_dir}/_runs")
+    return latest_committed(spark, table_dir, f"{table_dir}/_runs", clean.schema)
 
 
 # A stored count line: "(" token "," count ")"; the token may hold commas,

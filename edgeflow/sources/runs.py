@@ -14,6 +14,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def new_run_id() -> str:
@@ -36,15 +37,24 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_runs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every run's rows of the table at ``path``; empty (with ``schema`` and ``run``) before any row."""
+    stored = read_if_present(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("run", StringType())]))
+    return stored
+
+
 def commit(spark: SparkSession, manifest: str, rows: DataFrame) -> None:
     """Record committed runs (``rows`` holds a ``run`` column and any keys)."""
     rows.write.mode("append").parquet(manifest)
 
 
-def latest_committed(spark: SparkSession, path: str, manifest: str) -> DataFrame | None:
-    """The rows of the newest committed run of a whole-table job."""
+def latest_committed(spark: SparkSession, path: str, manifest: str, schema: StructType) -> DataFrame:
+    """The rows of the newest committed run of a whole-table job (empty before the first)."""
+    rows = read_runs(spark, path, schema)
     runs = read_if_present(spark, manifest)
     if runs is None:
-        return None
+        return rows.where(F.lit(False)).drop("run")
     newest = runs.agg(F.max("run")).first()[0]
-    return spark.read.parquet(path).where(F.col("run") == newest).drop("run")
+    return rows.where(F.col("run") == newest).drop("run")

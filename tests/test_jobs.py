@@ -81,4 +81,4 @@ def test_clean_edges_rerun_replaces(spark, scratch):
     for _ in range(2):
         clean = clean_follow_edges_job(follows, f"{scratch}/clean", f"{scratch}/bad")
         assert [(r.src, r.dst, r.n) for r in clean.collect()] == [(1, 2, 2)]
-        assert latest_committed(spark, f"{scratch}/bad", f"{scratch}/clean/_runs").count() == 2
+        assert latest_committed(spark, f"{scratch}/bad", f"{scratch}/clean/_runs", follows.schema).count() == 2
