@@ -10,7 +10,7 @@ How the windows are counted:
 1. A scan hashes all windows of a slice of documents, keeps the first of each
    hash in the slice and ships only these.  A passage found in a third of all
    documents therefore costs one entry per slice, not one per document.
-2. Hashes are dealt by value to buckets, several per shuffle partition.  Each
+2. Hashes are dealt by value to buckets, two per shuffle partition.  Each
    bucket finds the first occurrence of its hashes and reports all others.
 3. The reports are dealt by document, beside the texts, and applied.
 
@@ -165,7 +165,7 @@ def _remove(texts: pa.Table, reports: pa.Table, window: int, schema: pa.Schema)
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text", slice_chars: int = 16_000_000
+    docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text", slice_chars: int = 10_000_000
 ) -> DataFrame:
     """``doc_id, text, n_words, n_removed, removed`` for every row of ``docs``.
 
@@ -183,7 +183,8 @@ def remove_repeated_windows(
 
     spark = docs.sparkSession
     arrow = {ddl: to_arrow_schema(spark.createDataFrame([], ddl).schema) for ddl in (BLOB, REPORT, RESULT)}
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    doc_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * doc_buckets
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("doc"),
@@ -193,9 +194,9 @@ def remove_repeated_windows(
     windows = rows.select("doc", "tag", "text").mapInArrow(
         lambda batches: _hash_windows(batches, window, buckets, slice_chars, arrow[BLOB]), BLOB
     )
-    reports = windows.groupBy("bucket").applyInArrow(lambda group: _find_repeats(group, buckets, arrow[REPORT]), REPORT)
+    reports = windows.groupBy("bucket").applyInArrow(lambda group: _find_repeats(group, doc_buckets, arrow[REPORT]), REPORT)
     return (
-        rows.withColumn("doc_bucket", F.pmod("doc", F.lit(buckets)).cast("int"))
+        rows.withColumn("doc_bucket", F.pmod("doc", F.lit(doc_buckets)).cast("int"))
         .groupBy("doc_bucket")
         .cogroup(reports.groupBy("doc_bucket"))
         .applyInArrow(lambda texts, found: _remove(texts, found, window, arrow[RESULT]), RESULT)
