@@ -44,7 +44,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return e.groupBy("u").count().where(F.col("count") > 1).limit(1).count() == 0
 
 
-def connected_components(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(pairs: DataFrame) -> DataFrame:
     """``node, component`` for every node of the undirected ``u, v`` edge list.
 
     ``component`` is the smallest node id of the node's component.
@@ -52,12 +52,8 @@ def connected_components(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
     e = pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(
         F.col("u") != F.col("v")
     ).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint()
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     leaves = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return leaves.unionByName(roots)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
@@ -96,6 +96,23 @@ def sorted_lines(lines: DataFrame) -> DataFrame:
     return lines.orderBy("line")
 
 
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``position, line``: lines in byte order, numbered from 1 without gaps.
+
+    Equal lines are counted first, so a very common line is one row of the sort.
+    Each range of the sorted lines adds up its own counts; only these totals,
+    one per range, meet in one task.
+    """
+    counted = lines.groupBy("line").count()
+    ranged = counted.repartitionByRange("line").withColumn("part", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("part").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("part").agg(F.sum("count").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    placed = ranged.withColumn("skipped", F.coalesce(F.sum("count").over(within), F.lit(0))).join(before, "part")
+    first = F.col("base") + F.col("skipped") + 1
+    return placed.select(F.explode(F.sequence(first, first + F.col("count") - 1)).alias("position"), "line")
+
+
 def first_row(df: DataFrame, order_by: list[str] | None = None) -> DataFrame:
     """One row of ``df``: any row, or the first in ``order_by`` order.
 

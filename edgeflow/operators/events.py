@@ -104,6 +104,17 @@ def hourly_activity(events: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("window_start"), "follows", "unfollows")
 
 
+def utc_instant(column: str) -> Column:
+    """The instant at which UTC clocks show the zone-less timestamp ``column``."""
+    since = F.expr(f"CAST(CAST({column} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS INTERVAL SECOND) AS DECIMAL(20, 6))")
+    return F.timestamp_micros((since * 1_000_000).cast("long"))
+
+
+def utc_wall_clock(column: str) -> Column:
+    """The zone-less time that UTC clocks show at the instant ``column``, to the second."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({column}))")
+
+
 def utc_day(df: DataFrame, column: str) -> Column:
     """The UTC calendar date of a timestamp column, whatever the session time zone."""
     if df.schema[column].dataType.typeName() == "timestamp_ntz":

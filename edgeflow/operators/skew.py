@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeflow.operators.broadcast import bounded_count, max_broadcast_rows
+from edgeflow.operators.broadcast import DEFAULT_MAX_BYTES, bounded_count, max_broadcast_rows
 
 # Target join output rows per task for a hot key.
 DEFAULT_ROWS_PER_TASK = 20_000_000
@@ -35,14 +35,20 @@ def _salted(df: DataFrame, key: str, hot: DataFrame, split_here: str) -> DataFra
     return tagged.select(*cols, F.explode(salt).alias("_salt"))
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    max_hot_bytes: int = DEFAULT_MAX_BYTES,
+) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``key`` with hot keys salted.
 
     Columns are ``key`` followed by the other columns of both sides, as in
     ``left.join(right, key)``.  The hot-key table has at most
-    total output / ``rows_per_task`` rows; it is broadcast only after a size
-    check; without hot keys, or with too many to replicate, the plain join
-    is used.
+    total output / ``rows_per_task`` rows; it is broadcast if it fits in
+    ``max_hot_bytes`` and joined by shuffle otherwise.  Without hot keys the
+    plain join is balanced and is used.
     """
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
     sides = left.select(key, one.alias("l"), zero.alias("r")).unionByName(right.select(key, zero.alias("l"), one.alias("r")))
@@ -52,13 +58,11 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_task: int
         F.ceil(F.col("nl") * F.col("nr") / F.lit(rows_per_task)).cast("long").alias("salts"),
         (F.col("nl") >= F.col("nr")).alias("left_split"),
     )
-    limit = max_broadcast_rows(hot)
+    limit = max_broadcast_rows(hot, max_hot_bytes)
     n_hot = bounded_count(hot, limit)
-    if n_hot == 0 or n_hot > limit:
-        # No hot key: the plain join is balanced.  Too many to replicate:
-        # adaptive execution's skew split is the fallback.
+    if n_hot == 0:
         return left.join(right, key)
-    small = F.broadcast(hot)
+    small = F.broadcast(hot) if n_hot <= limit else hot.hint("merge")
     lhs = _salted(left, key, small.select(key, "salts", F.col("left_split").alias("_split")), "_split")
     rhs = _salted(right, key, small.select(key, "salts", (~F.col("left_split")).alias("_split")), "_split")
     return lhs.join(rhs, [key, "_salt"]).drop("_salt")

@@ -118,6 +118,17 @@ FILTER_EDGE_FILE_SQL = f"""WITH {EDGE_PARSE_CTE}
 SELECT src, dst, src::VARCHAR || ',' || dst::VARCHAR AS line FROM pe WHERE ok AND src <= 1000 AND dst <= 1000"""
 
 
+def sorted_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Edge lines with both ids at most 1,000 in byte order, numbered and stored in that order."""
+    out = fresh_folder(spark, "sorted_edge_lines")
+    return edge_jobs.sort_edge_lines(read_table(spark, folder, "edge_lines"), f"{out}/lines", f"{out}/quarantine", 1000)
+
+
+SORTED_EDGE_LINES_SQL = f"""WITH {EDGE_PARSE_CTE},
+kept AS (SELECT src::VARCHAR || ',' || dst::VARCHAR AS line FROM pe WHERE ok AND src <= 1000 AND dst <= 1000)
+SELECT row_number() OVER (ORDER BY line) AS position, line FROM kept"""
+
+
 def ingest_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed edges with file and line number; malformed lines quarantined."""
     out = fresh_folder(spark, "ingest_edge_lines")

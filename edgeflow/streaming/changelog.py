@@ -1,9 +1,13 @@
-"""Idempotent micro-batch tables.
+"""Micro-batch tables that survive a stop at any moment.
 
-``batch_writer`` appends a micro-batch as one ``batch_id=N`` partition per
-output table, skipped if a replayed batch finds it already written.  ``latest`` reads such a
-table of updated rows back as the current value per key (the row of the
-highest batch), a merge done at read time.
+A replayed micro-batch is always computed and written again, because the state
+store expects it to be consumed.  ``batch_writer`` therefore gives each attempt
+a partition of its own and records the attempt once all of its files are
+written.  Readers take exactly one recorded attempt per batch, so a half-written
+attempt is never seen and a repeated one never counts twice.
+
+``latest`` reads a table of updated rows back as the current value per key (the
+row of the highest batch), a merge done at read time.
 """
 
 from __future__ import annotations
@@ -18,31 +22,33 @@ from edgeflow.sources.runs import append_run, commit, new_run_id, read_if_presen
 
 
 def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending ``make(batch)`` as partition ``batch_id=N`` of each output.
-
-    A micro-batch replayed after a restart carries the same rows; an output
-    that already holds its ``batch_id`` is skipped, so nothing is written
-    twice and nothing is deleted.  Each write is one job whose files appear
-    only when it commits.
-    """
+    """A ``foreachBatch`` function appending ``make(batch)`` to each output as one attempt of the batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        for path, make in outputs.items():
-            stored = read_if_present(spark, path)
-            if stored is not None and stored.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-                continue
-            make(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
+        spark, attempt = batch.sparkSession, new_run_id()
+        if len(outputs) > 1:
+            batch = batch.persist()  # one pass over the stream's state feeds all outputs
+        try:
+            for path, make in outputs.items():
+                rows = make(batch).withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
+                rows.write.mode("append").partitionBy("batch_id", "attempt").parquet(path)
+                done = spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"))
+                commit(spark, f"{path}/_attempts", done)
+        finally:
+            if len(outputs) > 1:
+                batch.unpersist()
 
     return write
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All batch folders of a table with their ``batch_id``; empty before the first batch."""
-    stored = read_if_present(spark, path)
-    if stored is None:
+    """The rows of every recorded batch with their ``batch_id``; empty before the first row."""
+    attempts, stored = read_if_present(spark, f"{path}/_attempts"), read_if_present(spark, path)
+    if attempts is None or stored is None:
         return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", IntegerType())]))
-    return stored
+    # One short row per micro-batch.
+    chosen = attempts.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return stored.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -94,15 +94,13 @@ def hourly_activity_stream(events: DataFrame, run: StreamRun, available_now: boo
     """
     wall_clock = events.schema["event_time"].dataType.typeName() == "timestamp_ntz"
     if wall_clock:
-        # Watermarks need instants; UTC wall-clock times become instants in
-        # the session time zone (keep it UTC) and windows turn back at the end.
-        events = events.withColumn("event_time", F.col("event_time").cast("timestamp")).withColumn(
-            "received_at", F.col("received_at").cast("timestamp")
-        )
+        # Watermarks need instants.  The wall-clock times are UTC, whatever the
+        # session time zone, and windows turn back into such times at the end.
+        events = events.withColumn("event_time", ev.utc_instant("event_time")).withColumn("received_at", ev.utc_instant("received_at"))
     fresh = ev.on_time(events).withWatermark("event_time", "2 hours").dropDuplicates(["event_id", "event_time"])
     hourly = ev.hourly_activity(fresh)
     if wall_clock:
-        hourly = hourly.withColumn("window_start", F.col("window_start").cast("timestamp_ntz"))
+        hourly = hourly.withColumn("window_start", ev.utc_wall_clock("window_start"))
     write = batch_writer({run.output: lambda b: b})
     return finish_query(start_query(hourly, run, write, "append", available_now), available_now)
 

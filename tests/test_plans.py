@@ -62,3 +62,26 @@ def test_salted_join_falls_back_without_replicable_hot_keys(spark):
     salted = skew.salted_join(left, right, "b", rows_per_task=7)
     assert "_salt" in plan_of(salted)
     assert sorted(tuple(r) for r in salted.collect()) == plain
+
+
+def test_every_path_strategy_splits_hubs(spark):
+    from edgeflow.operators import skew
+
+    e = edges_of(spark, " ".join(f"{i},0 0,{i}" for i in range(1, 30)))
+    plain = sorted((a.src, a.dst, b.dst) for a in e.collect() for b in e.collect() if a.dst == b.src)
+    for strategy in paths.STRATEGIES:
+        found = paths.two_hop_paths(e, strategy, rows_per_task=7, max_bytes=1)
+        assert "_salt" in plan_of(found), strategy
+        assert sorted(map(tuple, found.collect())) == plain, strategy
+    # Hot keys that are too many to replicate are joined by shuffle and still salted.
+    left, right = e.selectExpr("src AS a", "dst AS b"), e.selectExpr("src AS b", "dst AS c")
+    shuffled = skew.salted_join(left, right, "b", rows_per_task=7, max_hot_bytes=1)
+    assert "_salt" in plan_of(shuffled)
+    assert sorted(tuple(r[c] for c in "abc") for r in shuffled.collect()) == plain
+
+
+def test_sorted_lines_are_numbered_in_byte_order(spark):
+    lines = spark.createDataFrame([("2,1",), ("10,2",), ("1,5",), ("10,2",)], "line string")
+    got = sorted(map(tuple, ed.numbered_lines(lines).collect()))
+    assert got == [(1, "1,5"), (2, "10,2"), (3, "10,2"), (4, "2,1")]
+    assert ed.numbered_lines(lines.limit(0)).count() == 0

@@ -103,3 +103,68 @@ def test_token_stream_counts_every_line_once(spark, scratch):
     assert {r.token: r.n for r in token_counts(spark, run, f"{scratch}/t/table").collect()} == got
     compact_token_counts(spark, run, f"{scratch}/t/table")
     assert {r.token: r.n for r in token_counts(spark, run, f"{scratch}/t/table").collect()} == got
+
+
+def _stop_before_log(run):
+    """Take back Spark's record that the last micro-batch is done, as a stop right after its write would leave it."""
+    import glob
+    import os
+
+    last = max(glob.glob(f"{run.checkpoint}/commits/[0-9]*"), key=lambda f: int(os.path.basename(f)))
+    for file in (last, f"{os.path.dirname(last)}/.{os.path.basename(last)}.crc"):
+        if os.path.exists(file):
+            os.remove(file)
+
+
+def _lose_a_file(run):
+    """Leave the last attempt half written and unrecorded, as a stop during its write would."""
+    import glob
+    import os
+
+    for file in glob.glob(f"{run.output}/_attempts/*.parquet"):
+        os.remove(file)
+    parts = sorted(glob.glob(f"{run.output}/batch_id=*/attempt=*/*.parquet"))
+    for file in parts[1:]:
+        os.remove(file)
+
+
+def test_streams_restart_after_a_stop_at_any_moment(spark, scratch):
+    whole = events_df(spark, EVENTS)
+    follows = spark.createDataFrame([(10, 20), (1, 2), (5, 6)], "follower long, followee long")
+    jobs = {
+        "clean": (lambda s, r: es.dedup_events_stream(s, r, f"{r.output}-bad"), lambda r: es.clean_events(spark, r, whole.schema)),
+        "count": (es.follower_count_stream, lambda r: es.follower_counts(spark, r)),
+        "daily": (es.daily_net_stream, lambda r: es.trending_accounts(spark, r)),
+        "hourly": (es.hourly_activity_stream, lambda r: es.hourly_windows(spark, r, whole)),
+        "pairs": (es.pair_decisions_stream, lambda r: es.current_pairs(spark, follows, r)),
+    }
+    for stop in ("written", "half written"):
+        for name, (job, result) in jobs.items():
+            got = {}
+            for way in ("whole", "stopped"):
+                src, run = f"{scratch}/{stop}/{name}/{way}", es.StreamRun(f"{scratch}/{stop}/{name}/{way}-ckpt", f"{scratch}/{stop}/{name}/{way}-out")
+                land(spark, src, "a", EVENTS[:5])
+                job(stream_table(spark, src, "follow_events"), run)
+                if way == "stopped":
+                    _stop_before_log(run)
+                    if stop == "half written":
+                        _lose_a_file(run)
+                land(spark, src, "b", EVENTS[5:] + EVENTS[:2])
+                job(stream_table(spark, src, "follow_events"), run)
+                got[way] = sorted(map(str, result(run).collect()))
+            assert got["whole"] and got["stopped"] == got["whole"], (stop, name)
+
+
+def test_hours_are_utc_in_any_session_time_zone(spark, scratch):
+    results = []
+    for zone in ("UTC", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            src, run = f"{scratch}/{zone}", es.StreamRun(f"{scratch}/{zone}-ckpt", f"{scratch}/{zone}-out")
+            land(spark, src, "a", EVENTS)
+            es.hourly_activity_stream(stream_table(spark, src, "follow_events"), run)
+            rows = es.hourly_windows(spark, run, events_df(spark, EVENTS)).select(F.col("window_start").cast("string"), "follows", "unfollows")
+            results.append(sorted(map(tuple, rows.collect())))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1] and all(row[0].endswith(":00:00") for row in results[0])
