@@ -32,7 +32,7 @@ from edgeflow.llm.words import slices, window_hashes
 
 CHUNK_CHARS = 256  # average distance of cuts
 HASHED_CHARS = 8
-CACHED_CHARS = 16_000_000
+CACHED_CHARS = 8_000_000
 LONG_SPAN = 20_000
 SLICE_CHARS = 1_000_000
 
