@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from edgeflow.llm import range_coder
 from edgeflow.llm.bpe import encoder
 from edgeflow.llm.words import slices
+from edgeflow.operators.broadcast import checked_broadcast
 
 FRAME_CHARS = 20_000_000
 SLICE_CHARS = 1_000_000
@@ -81,7 +82,7 @@ def read_id_files(spark: SparkSession, folder: str, with_ids: bool = True) -> Da
     unless ``with_ids``.
     """
     frames = spark.read.schema(FRAME).parquet(folder)
-    # One row per frame, that is per some million ids.
+    # One row per frame, that is per some million ids: small enough to replicate, so the blocks aren't shuffled.
     before = Window.orderBy("part", "frame").rowsBetween(Window.unboundedPreceding, -1)
     starts = frames.select("part", "frame", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
     schema = to_arrow_schema(spark.createDataFrame([], DOCUMENT).schema)
@@ -107,4 +108,6 @@ def read_id_files(spark: SparkSession, folder: str, with_ids: bool = True) -> Da
                     schema=schema,
                 )
 
-    return frames.join(starts, ["part", "frame"]).mapInArrow(documents, DOCUMENT)
+    replicated = checked_broadcast(starts)
+    placed = frames.join(starts if replicated is None else replicated, ["part", "frame"])
+    return placed.mapInArrow(documents, DOCUMENT)
