@@ -5,11 +5,13 @@ blocks of a frame advance together, one id per step, so that each operation
 works on many of them.
 
 For each id the model looks up what followed the last two ids (order 2) and the
-last id (order 1) the last time.  The first coded symbol says which of them is
-right.  Its counts mix a table for all ids of the block with one for the present
-agreement of the two predictions and the last outcome.  If neither is right, the
-id's length in bits follows, by how common each length is (order 0), then its
-bits.
+last id (order 1) the last time.  The chance that a prediction is right mixes
+its record in the whole block with the one under the present agreement of the
+two and the last outcome.  If neither is right, the id's length in bits follows,
+by how common each length is (order 0), then its bits.
+
+The coder's state is kept in doubles.  They hold whole numbers below 2**53
+exactly, and numpy divides them much faster than integers.
 """
 
 from __future__ import annotations
@@ -19,69 +21,93 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 1024
-SLOTS = 1024  # of each prediction table
-OUTCOMES = 3  # order 2 right, order 1 right, neither
-GAIN = 24
-HALVE_EVERY = 512  # steps; keeps the sum of counts below 2**16
-LOW16, LOW32 = np.uint64(0xFFFF), np.uint64(0xFFFFFFFF)
-WORD = np.uint64(16)
-ZERO, ONE = np.uint64(0), np.uint64(1)
+SLOTS = 512  # of each prediction table
+TOTAL = 1 << 12  # shares that an interval is cut into
+CERTAIN = 1 << 16  # a chance of 1
+START = CERTAIN // 4
+RATE = 5  # chances move by 2**-RATE of the way to the last outcome
+RECOUNT_EVERY = 16  # steps between new shares of the lengths
+WORD, WIDE, TOP = 2.0**16, 2.0**32, 2.0**48
 
 
 class _Model:
     """What encoder and decoder both know after each id, for all blocks at once."""
 
     def __init__(self, blocks: int, longest: int):
-        self.lanes = np.arange(blocks)
-        self.order1 = np.zeros((blocks, SLOTS), np.uint32)
-        self.order2 = np.zeros((blocks, SLOTS), np.uint32)
+        self.blocks, self.lanes = blocks, np.arange(blocks)
+        self.tables = self.lanes * SLOTS
+        self.order1 = np.zeros(blocks * SLOTS, np.uint32)
+        self.order2 = np.zeros(blocks * SLOTS, np.uint32)
         self.last = np.zeros(blocks, np.uint32)
         self.before = np.zeros(blocks, np.uint32)
         self.outcome = np.zeros(blocks, np.int64)
-        self.all_outcomes = np.ones((OUTCOMES, blocks), np.uint32)
-        self.outcomes = np.ones((OUTCOMES, 2 * OUTCOMES * blocks), np.uint32)
-        self.lengths = np.ones((longest + 1, blocks), np.uint32)
-        self.step = 0
+        # That order 2 is right, and that order 1 is if order 2 isn't: in the block, and by context.
+        self.overall = [np.full(blocks, START, np.int32) for _ in range(2)]
+        self.by_context = [np.full(6 * blocks, START, np.int32) for _ in range(2)]
+        # After the lengths comes a row for ids that need none; it takes the whole interval.
+        self.none = longest + 1
+        self.counts = np.ones((longest + 2) * blocks)
+        self.begins = np.zeros((longest + 2, blocks))
+        self.sizes = np.full((longest + 2, blocks), float(TOTAL))
+        self.recent: list[np.ndarray] = []
+        self._share_out()
+
+    def _share_out(self) -> None:
+        counts = self.counts.reshape(-1, self.blocks)[:-1]
+        sizes = np.floor(counts * ((TOTAL - len(counts)) / counts.sum(0))) + 1
+        self.ends = np.cumsum(sizes, 0)
+        self.sizes[:-1], self.begins[:-1] = sizes, self.ends - sizes
+        self.ends = self.ends.astype(np.int16)
 
     def predict(self) -> None:
+        """Sets both guesses and where their shares of the interval end."""
         one = self.last * np.uint32(0x9E3779B1)
         two = (one ^ self.before) * np.uint32(0x85EBCA6B)
-        self.slot1 = self.lanes * SLOTS + (one >> np.uint32(22))
-        self.slot2 = self.lanes * SLOTS + (two >> np.uint32(22))
-        self.guess1 = self.order1.ravel()[self.slot1]
-        self.guess2 = self.order2.ravel()[self.slot2]
-        self.context = (self.outcome * 2 + (self.guess1 == self.guess2)) * len(self.lanes) + self.lanes
-        self.outcome_ends = np.cumsum(np.take(self.outcomes, self.context, 1) + self.all_outcomes, 0, dtype=np.uint64)
-        self.length_ends = np.cumsum(self.lengths, 0, dtype=np.uint64)
-
-    def update(self, ids: np.ndarray, outcome: np.ndarray, length: np.ndarray) -> None:
-        self.order1.ravel()[self.slot1] = ids
-        self.order2.ravel()[self.slot2] = ids
-        self.before, self.last, self.outcome = self.last, ids, outcome
-        gain = np.uint32(GAIN)
-        self.outcomes[outcome, self.context] += gain
-        self.all_outcomes[outcome, self.lanes] += gain
-        self.lengths[length, self.lanes] += gain
-        self.step += 1
-        if self.step % HALVE_EVERY == 0:
-            for counts in (self.outcomes, self.all_outcomes, self.lengths):
-                counts >>= np.uint32(1)
-                counts |= np.uint32(1)
-
-    def interval(self, ends: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the symbol's share of the total begins, and its size."""
-        begin = np.where(symbol > 0, ends[symbol - 1, self.lanes], ZERO)
-        return begin, ends[symbol, self.lanes] - begin
+        self.slot1 = self.tables + (one >> np.uint32(23))
+        self.slot2 = self.tables + (two >> np.uint32(23))
+        self.guess1 = self.order1.take(self.slot1)
+        self.guess2 = self.order2.take(self.slot2)
+        self.context = (self.outcome * 2 + (self.guess1 == self.guess2)) * self.blocks + self.lanes
+        # Shifts divide by the sum of two certain chances and by TOTAL; every outcome keeps a share.
+        self.found = [chances.take(self.context) for chances in self.by_context]
+        second, first = (
+            1 + ((a + b) * (TOTAL - 3) >> 17) for a, b in zip(self.overall, self.found, strict=True)
+        )
+        self.end2 = second
+        self.end1 = second + 1 + ((TOTAL - 2 - second) * first >> 12)
+
+    def outcome_share(self, right2: np.ndarray, right1: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        begin = np.where(right2, 0, np.where(right1, self.end2, self.end1))
+        return begin, np.where(right2, self.end2, np.where(right1, self.end1, TOTAL)) - begin
+
+    def length_share(self, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.place = length * self.blocks + self.lanes
+        return self.begins.take(self.place), self.sizes.take(self.place)
+
+    def update(self, ids: np.ndarray, right2: np.ndarray, right1: np.ndarray) -> None:
+        self.order1[self.slot1] = ids
+        self.order2[self.slot2] = ids
+        self.before, self.last = self.last, ids
+        self.outcome = right2 * 2 + right1
+        for k, right in enumerate((right2, right1)):
+            aim = right * np.int32(CERTAIN)
+            told = 1 if k == 0 else ~right2
+            self.overall[k] += (aim - self.overall[k] >> RATE) * told
+            self.by_context[k][self.context] = self.found[k] + (aim - self.found[k] >> RATE) * told
+        self.recent.append(self.place)
+        if len(self.recent) == RECOUNT_EVERY:
+            self.counts += np.bincount(np.concatenate(self.recent), minlength=len(self.counts))
+            self.recent = []
+            self._share_out()
 
 
 def _bits(ids: np.ndarray) -> np.ndarray:
     return np.frexp(ids.astype(np.float64))[1].astype(np.int64)
 
 
-def _parts(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many bits below the leading one go into a first and a second step, 15 at most each."""
-    below = np.maximum(bits - 1, 0)
-    return np.minimum(below, 15).astype(np.uint64), np.maximum(below - 15, 0).astype(np.uint64)
+# By an id's length in bits: its leading bit, and the share of one value of the bits below.
+LEADING = np.append(0, 2.0 ** np.arange(32))
+ONE_VALUE = np.append(1, 0.5 ** np.arange(32))
 
 
 def encode(ids: np.ndarray) -> tuple[bytes, list[int], list[int]]:
@@ -92,46 +118,49 @@ def encode(ids: np.ndarray) -> tuple[bytes, list[int], list[int]]:
     columns = np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS)[:, : min(BLOCK_IDS, len(ids))].T)
     longest = int(_bits(columns.max(keepdims=True))[0, 0])
     model = _Model(blocks, longest)
-    low, span = np.zeros(blocks, np.uint64), np.full(blocks, LOW32)
-    words = np.zeros((blocks, 4 * len(columns) + 3), np.uint32)
+    low, span = np.zeros(blocks), np.full(blocks, TOP)
+    words = np.zeros((blocks, 4 * len(columns) + 4), np.uint32)
     flat, at = words.ravel(), model.lanes * words.shape[1] + 1
 
-    def put(begin, size, total) -> None:
-        nonlocal low, span
-        share = span // total
-        low = low + share * begin
-        span = share * size
-        carry = low >> np.uint64(32)
-        if carry.any():
-            flat[at - 1] += carry.astype(np.uint32)
-            low &= LOW32
-        full = np.flatnonzero(span <= LOW16)
-        if len(full):
-            flat[at[full]] = low[full] >> WORD
+    def put_words() -> None:
+        carry = np.flatnonzero(low >= TOP)
+        flat[at[carry] - 1] += np.uint32(1)
+        low[carry] -= TOP
+        full = np.flatnonzero(span <= WIDE)
+        while len(full):
+            word = np.floor(low[full] / WIDE)
+            flat[at[full]] = word
             at[full] += 1
-            low[full] = low[full] << WORD & LOW32
-            span[full] <<= WORD
+            low[full] = (low[full] - word * WIDE) * WORD
+            span[full] *= WORD
+            full = full[span[full] <= WIDE]
 
     for own in columns:
         model.predict()
+        right2 = own == model.guess2
+        right1 = (own == model.guess1) & ~right2
+        missed = ~(right1 | right2)
         length = _bits(own)
-        outcome = np.where(own == model.guess2, 0, np.where(own == model.guess1, 1, 2))
-        put(*model.interval(model.outcome_ends, outcome), model.outcome_ends[-1])
-        missed = outcome == 2
+        for begin, size in (model.outcome_share(right2, right1), model.length_share(np.where(missed, length, model.none))):
+            share = np.floor(span / TOTAL)
+            low += share * begin
+            np.multiply(share, size, out=span)
+        put_words()
         length *= missed
-        begin, size = model.interval(model.length_ends, length)
-        put(np.where(missed, begin, ZERO), np.where(missed, size, ONE), np.where(missed, model.length_ends[-1], ONE))
-        lower, upper = _parts(length)
-        wide = own.astype(np.uint64)
-        put(wide & ((ONE << lower) - ONE), ONE, ONE << lower)
-        if upper.any():
-            put(wide >> np.uint64(15) & ((ONE << upper) - ONE), ONE, ONE << upper)
-        model.update(own, outcome, length)
-    for part in (low >> WORD, low & LOW16):
-        flat[at] = part
+        np.floor(span * ONE_VALUE.take(length), out=span)
+        low += span * (own * missed - LEADING.take(length))
+        put_words()
+        model.update(own, right2, right1)
+    for _ in range(3):
+        word = np.floor(low / WIDE)
+        flat[at] = word
         at += 1
-    for k in range(words.shape[1] - 1, 0, -1):  # carries that were put off
-        words[:, k - 1] += words[:, k] >> np.uint32(16)
+        low = (low - word * WIDE) * WORD
+    over = np.flatnonzero(flat > 0xFFFF)
+    while len(over):  # carries that were put off
+        flat[over] -= np.uint32(1 << 16)
+        flat[over - 1] += np.uint32(1)
+        over = over[flat[over - 1] > 0xFFFF] - 1
     used = at - model.lanes * words.shape[1]
     packed = words.astype("<u2")
     out = [packed[b, 1 : used[b]].tobytes() for b in range(blocks)]
@@ -144,45 +173,50 @@ def decode(data: bytes, sizes: list[int], checksums: list[int], n: int) -> np.nd
     blocks = len(sizes)
     if not blocks:
         return np.zeros(0, np.uint32)
-    stream = np.append(np.frombuffer(data, "<u2", offset=1), np.zeros(4, np.uint16)).astype(np.uint64)
+    stream = np.append(np.frombuffer(data, "<u2", offset=1), np.zeros(4, np.uint16)).astype(np.float64)
     at = (np.cumsum(sizes) - sizes) // 2
     model = _Model(blocks, data[0])
-    code, span = stream[at] << WORD | stream[at + 1], np.full(blocks, LOW32)
-    at += 2
+    code, span = (stream[at] * WORD + stream[at + 1]) * WORD + stream[at + 2], np.full(blocks, TOP)
+    at += 3
     last = len(stream) - 1
 
-    def take(begin, size, share) -> None:
-        nonlocal code, span
-        code = code - share * begin
-        span = share * size
-        short = np.flatnonzero(span <= LOW16)
-        if len(short):
-            code[short] = code[short] << WORD | stream[np.minimum(at[short], last)]
+    def take_words() -> None:
+        short = np.flatnonzero(span <= WIDE)
+        while len(short):
+            # Only in a damaged block does the code leave its interval.
+            code[short] = np.minimum(code[short], span[short]) * WORD + stream[np.minimum(at[short], last)]
             at[short] += 1
-            span[short] <<= WORD
+            span[short] *= WORD
+            short = short[span[short] <= WIDE]
+
+    def narrow(share: np.ndarray, begin: np.ndarray, size: np.ndarray) -> None:
+        nonlocal code
+        code -= share * begin
+        np.multiply(share, size, out=span)
 
     columns = np.zeros((min(BLOCK_IDS, n), blocks), np.uint32)
     for k in range(len(columns)):
         model.predict()
-        share = span // model.outcome_ends[-1]
-        outcome = np.minimum((model.outcome_ends <= code // share).sum(0), OUTCOMES - 1)
-        take(*model.interval(model.outcome_ends, outcome), share)
-        missed = outcome == 2
-        share = np.where(missed, span // model.length_ends[-1], span)
-        length = np.minimum((model.length_ends <= code // share).sum(0), data[0]) * missed
-        begin, size = model.interval(model.length_ends, length)
-        take(np.where(missed, begin, ZERO), np.where(missed, size, ONE), share)
-        lower, upper = _parts(length)
-        value = np.where(length > 0, ONE << np.maximum(length - 1, 0).astype(np.uint64), ZERO)
-        for width, shift in ((lower, ZERO), (upper, np.uint64(15))):
-            if width.any():
-                share = span >> width
-                digit = np.minimum(code // share, (ONE << width) - ONE)
-                take(digit, ONE, share)
-                value |= digit << shift
-        ids = np.where(missed, value.astype(np.uint32), np.where(outcome == 0, model.guess2, model.guess1))
+        share = np.floor(span / TOTAL)
+        place = np.floor(code / share)
+        right2 = place < model.end2
+        right1 = (place < model.end1) & ~right2
+        missed = ~(right1 | right2)
+        narrow(share, *model.outcome_share(right2, right1))
+        share = np.floor(span / TOTAL)
+        place = np.minimum(code / share, TOTAL).astype(np.int16)
+        length = np.minimum((model.ends <= place).view(np.uint8).sum(0, dtype=np.uint8), data[0]).astype(np.int64)
+        narrow(share, *model.length_share(np.where(missed, length, model.none)))
+        take_words()
+        length *= missed
+        np.floor(span * ONE_VALUE.take(length), out=span)
+        leading = LEADING.take(length)
+        below = np.minimum(np.floor(code / span), np.maximum(leading - 1, 0))
+        code -= span * below
+        take_words()
+        ids = np.where(missed, (leading + below).astype(np.uint32), np.where(right2, model.guess2, model.guess1))
         columns[k] = ids
-        model.update(ids, outcome, length)
+        model.update(ids, right2, right1)
     ids = np.ascontiguousarray(columns.T).ravel()[:n]
     for b, expected in enumerate(checksums):
         if zlib.crc32(ids[b * BLOCK_IDS : (b + 1) * BLOCK_IDS].astype("<u4").tobytes()) != expected:
