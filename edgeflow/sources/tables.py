@@ -26,16 +26,16 @@ def stream_table(
     spark: SparkSession,
     folder: str,
     name: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Streaming read of a table that is one Parquet file or a folder of them.
 
-    New files landing in the folder become new micro-batches.  The schema is
-    taken from the current table, so the stream never infers it from data.
+    New files landing in the folder become new micro-batches, oldest first, of at
+    most ``max_files_per_trigger`` files, so a stop repeats only that much of a
+    backlog.  The schema is taken from the current table, so the stream never
+    infers it from data.
     """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_as_glob(path))

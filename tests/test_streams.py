@@ -168,3 +168,13 @@ def test_hours_are_utc_in_any_session_time_zone(spark, scratch):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1] and all(row[0].endswith(":00:00") for row in results[0])
+
+
+def test_backlog_is_read_in_bounded_batches(spark, scratch):
+    for part in (EVENTS[:3], EVENTS[3:6], EVENTS[6:]):
+        land(spark, scratch, "backlog", part)
+    run = es.StreamRun(f"{scratch}/ckpt", f"{scratch}/out")
+    es.follower_count_stream(stream_table(spark, scratch, "follow_events", 1), run)
+    assert spark.read.parquet(f"{scratch}/out/_attempts").select("batch_id").distinct().count() >= 3
+    counts = {r.followee: (r.follows, r.unfollows, r.net) for r in es.follower_counts(spark, run).collect()}
+    assert counts == {20: (2, 1, 1), 21: (1, 0, 1), 2: (1, 1, 0)}
