@@ -137,3 +137,59 @@ def top_daily(net: DataFrame, k: int = 10) -> DataFrame:
     return net.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "day", "rank", "followee", "net"
     )
+
+
+def countable_follows(events: DataFrame, max_delay: str = "48 hours") -> DataFrame:
+    """On-time follows of other accounts: ``event_id, follower, followee, event_time``."""
+    follows = valid_events(on_time(events, max_delay)).where((F.col("action") == "follow") & (F.col("follower") != F.col("followee")))
+    return follows.select("event_id", "follower", "followee", "event_time")
+
+
+def follow_backs(follows: DataFrame, within_days: int = 7) -> DataFrame:
+    """Each follow with the first follow back at most ``within_days`` later, ties to the smaller event id.
+
+    ``follows`` holds ``event_id, follower, followee, event_time``; an event id
+    counts once.  Returns its columns with ``back_event_id`` and ``back_time``.
+
+    The events of two accounts are cut into spans of ``within_days``.  An
+    answer lies in the span of its follow or in the next one, so each event
+    also stands in the span before its own, where it only answers.  Walking a
+    span backwards keeps the earliest later event of each direction at hand.
+    """
+    day = 86_400_000_000
+    instant = utc_instant("event_time") if follows.schema["event_time"].dataType.typeName() == "timestamp_ntz" else F.col("event_time")
+    once = follows.dropDuplicates(["event_id"]).withColumn("at", F.unix_micros(instant))
+    own = F.floor(F.col("at") / F.lit(within_days * day))
+    placed = once.select("*", F.explode(F.array(own, own - 1)).alias("span")).withColumn("asks", F.col("span") == own)
+    upward = F.col("follower") < F.col("followee")
+    later = Window.partitionBy(F.least("follower", "followee"), F.greatest("follower", "followee"), "span").orderBy(F.col("at").desc())
+    later = later.rangeBetween(Window.unboundedPreceding, -1)
+    event = F.struct("at", "event_id", "event_time")
+    matched = placed.withColumn("up", F.min(F.when(upward, event)).over(later)).withColumn("down", F.min(F.when(~upward, event)).over(later))
+    back = F.when(upward, F.col("down")).otherwise(F.col("up"))
+    answered = matched.where("asks").withColumn("back", back).where(F.col("back.at") - F.col("at") <= within_days * day)
+    return answered.select(
+        "event_id", "follower", "followee", "event_time", F.col("back.event_id").alias("back_event_id"), F.col("back.event_time").alias("back_time")
+    )
+
+
+def follow_history(follows: DataFrame, events: DataFrame) -> DataFrame:
+    """``follower, followee, period, valid_from, valid_to``: when each account followed another.
+
+    A pair of the snapshot starts out following, since its earliest
+    ``followed_at``, or since an unknown time (null) if that is missing or
+    later than the pair's first event.  ``valid_to`` is null while a period
+    lasts.  Events that change nothing, redelivered ones among them, are
+    skipped.
+    """
+    pair = ["follower", "followee"]
+    start = follows.where(F.col("followee").isNotNull()).groupBy(*pair).agg(F.min("followed_at").alias("at"))
+    first = start.select(*pair, F.lit(0).alias("step"), "at", F.lit(None).cast("long").alias("event_id"), F.lit("follow").alias("action"))
+    then = valid_events(events).select(*pair, F.lit(1).alias("step"), F.col("event_time").alias("at"), "event_id", "action")
+    w = Window.partitionBy(*pair).orderBy("step", "at", "event_id")
+    steps = first.unionByName(then).withColumn("state", F.lag("action", 1, "unfollow").over(w)).withColumn("next", F.lead("at").over(w))
+    since = F.when((F.col("step") == 0) & (F.col("at") > F.col("next")), None).otherwise(F.col("at"))
+    # What is left alternates between the start and the end of a period.
+    changes = steps.where(F.col("action") != F.col("state")).withColumn("until", F.lead("at").over(w))
+    periods = changes.where(F.col("action") == "follow").withColumn("period", F.row_number().over(w))
+    return periods.select(*pair, "period", since.alias("valid_from"), F.col("until").alias("valid_to"))

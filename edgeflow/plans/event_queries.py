@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeflow.operators.events import follow_graph_changes as graph_changes
+from edgeflow.plans.table_jobs import follow_history_job
 from edgeflow.session import fresh_folder
 from edgeflow.sources.tables import read_table, stream_table
 from edgeflow.streaming import event_streams as es
@@ -123,3 +124,38 @@ def triangle_count_after_events(spark: SparkSession, folder: str) -> DataFrame:
 TRIANGLE_COUNT_AFTER_EVENTS_SQL = f"""WITH {EVENTS_CTE}, {FINAL_PAIRS_CTE}
 SELECT count(*) // 3 AS triangles FROM fin x JOIN fin y ON x.followee = y.follower
 JOIN fin z ON z.follower = y.followee AND z.followee = x.follower"""
+
+
+def follow_backs(spark: SparkSession, folder: str) -> DataFrame:
+    """Follows that were returned within seven days, with the first follow back."""
+    run = _run(spark, "follow_backs")
+    es.countable_follows_stream(_events(spark, folder), run)
+    return es.follow_backs(spark, run, read_table(spark, folder, "follow_events").schema)
+
+
+FOLLOW_BACKS_SQL = f"""WITH {EVENTS_CTE},
+f AS (SELECT * FROM ok WHERE action = 'follow' AND follower <> followee AND received_at <= event_time + INTERVAL 48 HOUR)
+SELECT x.event_id, x.follower, x.followee, x.event_time,
+  arg_min(y.event_id, (y.event_time, y.event_id)) AS back_event_id, min(y.event_time) AS back_time
+FROM f x JOIN f y ON y.follower = x.followee AND y.followee = x.follower
+  AND y.event_time > x.event_time AND y.event_time <= x.event_time + INTERVAL 7 DAY
+GROUP BY ALL"""
+
+
+def follow_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period during which one account followed another."""
+    out = fresh_folder(spark, "follow_history")
+    return follow_history_job(read_table(spark, folder, "follows"), read_table(spark, folder, "follow_events"), f"{out}/periods")
+
+
+FOLLOW_HISTORY_SQL = f"""WITH {EVENTS_CTE},
+st AS (SELECT follower, followee, min(followed_at) AS since FROM follows WHERE followee IS NOT NULL GROUP BY ALL),
+fe AS (SELECT follower, followee, min(event_time) AS first_event FROM ok GROUP BY ALL),
+al AS (SELECT follower, followee, 0 AS k, CASE WHEN since > first_event THEN NULL ELSE since END AS moment, 0 AS event_id, 'follow' AS action
+    FROM st LEFT JOIN fe USING (follower, followee)
+  UNION ALL SELECT follower, followee, 1, event_time, event_id, action FROM ok),
+ch AS (SELECT * FROM (SELECT *, lag(action, 1, 'unfollow') OVER (PARTITION BY follower, followee ORDER BY k, moment, event_id) AS before FROM al)
+  WHERE action <> before),
+pe AS (SELECT *, lead(moment) OVER (PARTITION BY follower, followee ORDER BY k, moment, event_id) AS until FROM ch)
+SELECT follower, followee, CAST(row_number() OVER (PARTITION BY follower, followee ORDER BY k, moment, event_id) AS INTEGER) AS period,
+  moment AS valid_from, until AS valid_to FROM pe WHERE action = 'follow'"""

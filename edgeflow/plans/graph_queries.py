@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeflow.operators import degrees, edges as ed, lists, mutual, paths, quality, reach, triangles as tri
+from edgeflow.operators import audiences, cycle_groups, degrees, edges as ed, influence, lists, mutual, paths, quality, reach, triads, triangles as tri
 from edgeflow.sources.lines import parse_path_lines
 from edgeflow.sources.tables import read_table
 
@@ -373,3 +373,36 @@ pp AS (SELECT TRY_CAST(g1 AS BIGINT) AS a, TRY_CAST(g3 AS BIGINT) AS c FROM qf
   WHERE coalesce(k >= 3 AND regexp_full_match(g1, '-?[0-9]+') AND regexp_full_match(g2, '-?[0-9]+') AND regexp_full_match(g3, '-?[0-9]+')
     AND TRY_CAST(g1 AS BIGINT) IS NOT NULL AND TRY_CAST(g2 AS BIGINT) IS NOT NULL AND TRY_CAST(g3 AS BIGINT) IS NOT NULL, false))
 SELECT src AS node, 'from' AS tag, src, dst FROM e UNION ALL SELECT c AS node, 'to' AS tag, a AS src, c AS dst FROM pp"""
+
+
+def account_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's influence in the follow graph (PageRank)."""
+    return influence.account_rank(follow_edge_list(spark, folder))
+
+
+def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many pairs of accounts lie within one, two, three and more follow steps."""
+    return reach.degrees_of_separation(follow_edge_list(spark, folder))
+
+
+def follow_cycle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of accounts that all reach one another along follow edges."""
+    return cycle_groups.follow_cycle_groups(follow_edge_list(spark, folder))
+
+
+def triad_census(spark: SparkSession, folder: str) -> DataFrame:
+    """How many sets of three accounts follow each other in each of the 16 possible ways."""
+    return triads.triad_census(read_table(spark, folder, "follows"))
+
+
+def similar_audiences(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten accounts per followed account whose followers overlap most with its own."""
+    return audiences.similar_audiences(follow_edge_list(spark, folder), 10)
+
+
+SIMILAR_AUDIENCES_SQL = f"""WITH {EDGES_CTE}, p AS (SELECT DISTINCT src, dst FROM e WHERE src <> dst),
+n AS (SELECT dst, count(*) AS n FROM p GROUP BY dst),
+s AS (SELECT x.dst AS a, y.dst AS b, count(*) AS shared FROM p x JOIN p y ON x.src = y.src AND x.dst <> y.dst GROUP BY ALL),
+j AS (SELECT a, b, shared, shared / (na.n + nb.n - shared) AS similarity FROM s JOIN n na ON na.dst = a JOIN n nb ON nb.dst = b),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS INTEGER) AS rank FROM j)
+SELECT a AS account, rank, b AS similar_account, shared, similarity FROM r WHERE rank <= 10"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeflow.operators.events import follow_history
 from edgeflow.operators.quality import clean_follow_edges
 from edgeflow.operators.tokens import token_count
 from edgeflow.sources.lines import read_lines
@@ -27,6 +28,12 @@ def clean_follow_edges_job(follows: DataFrame, table_dir: str, quarantine_dir: s
     return latest_committed(spark, table_dir, f"{table_dir}/_runs", clean.schema)
 
 
+def follow_history_job(follows: DataFrame, events: DataFrame, table_dir: str) -> DataFrame:
+    """Write every period of following to a new table at ``table_dir``; returns the stored table."""
+    follow_history(follows, events).write.parquet(table_dir)
+    return follows.sparkSession.read.parquet(table_dir)
+
+
 # A stored count line: "(" token "," count ")"; the token may hold commas,
 # parentheses and carriage returns, so the count is the last comma field.
 COUNT_LINE = r"(?s)\A\((.*),([0-9]+)\)\z"

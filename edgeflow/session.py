@@ -32,3 +32,16 @@ def stored(df: DataFrame) -> DataFrame:
     executor costs a re-read rather than a rerun from the raw input.
     """
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written as a new table under ``spark.checkpoint.dir`` and read back.
+
+    For loops: a checkpoint hands what the optimizer has inferred about its
+    rows on to the next step, where it piles up until planning takes longer
+    than the work.  A table starts afresh.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, "step")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

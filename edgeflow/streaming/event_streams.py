@@ -153,6 +153,23 @@ def compact_daily_net(spark: SparkSession, run: StreamRun, table_dir: str) -> No
     compact(spark, run.output, NET_SCHEMA, ["day", "followee"], ["net"], table_dir)
 
 
+# ---- follow backs -----------------------------------------------------------------
+
+def countable_follows_stream(events: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
+    """Append the on-time follows of every micro-batch.
+
+    No state is needed: redelivered events are written again and counted once by the reader.
+    """
+    write = batch_writer({run.output: ev.countable_follows})
+    return finish_query(start_query(events, run, write, "append", available_now), available_now)
+
+
+def follow_backs(spark: SparkSession, run: StreamRun, schema: StructType) -> DataFrame:
+    """Each follow written so far with the first follow back within seven days; ``schema`` is that of the events."""
+    kept = StructType([schema[name] for name in ("event_id", "follower", "followee", "event_time")])
+    return ev.follow_backs(read_batches(spark, run.output, kept).drop("batch_id"))
+
+
 # ---- merge into the follow graph ----------------------------------------------
 
 def pair_decisions_stream(events: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:

@@ -57,6 +57,7 @@ CASES = [
     (gq.reciprocity, gq.RECIPROCITY_SQL),
     (gq.two_hop_reach, gq.TWO_HOP_REACH_SQL),
     (gq.followee_recommendations, gq.FOLLOWEE_RECOMMENDATIONS_SQL),
+    (gq.similar_audiences, gq.SIMILAR_AUDIENCES_SQL),
     (gq.follows_quality_report, gq.FOLLOWS_QUALITY_REPORT_SQL),
     (tq.tokenize, tq.TOKENIZE_SQL),
     (tq.token_count_job, tq.TOKEN_COUNT_SQL),
@@ -70,6 +71,8 @@ CASES = [
     (evq.trending_accounts_daily, evq.TRENDING_ACCOUNTS_DAILY_SQL),
     (evq.apply_follow_events, evq.APPLY_FOLLOW_EVENTS_SQL),
     (evq.follow_graph_changes, evq.FOLLOW_GRAPH_CHANGES_SQL),
+    (evq.follow_backs, evq.FOLLOW_BACKS_SQL),
+    (evq.follow_history, evq.FOLLOW_HISTORY_SQL),
     (evq.triangle_count_after_events, evq.TRIANGLE_COUNT_AFTER_EVENTS_SQL),
 ]
 

@@ -178,3 +178,43 @@ def test_backlog_is_read_in_bounded_batches(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out/_attempts").select("batch_id").distinct().count() >= 3
     counts = {r.followee: (r.follows, r.unfollows, r.net) for r in es.follower_counts(spark, run).collect()}
     assert counts == {20: (2, 1, 1), 21: (1, 0, 1), 2: (1, 1, 0)}
+
+
+def test_follow_backs_across_batches_stops_and_redeliveries(spark, scratch):
+    # Events made up for the test: an answer that arrives first, an exact tie, one after more than seven days, a late one.
+    first = [
+        (1, 1, 2, "follow", "2026-07-01 10:00:00", "2026-07-01 10:00:00"),
+        (5, 2, 1, "follow", "2026-07-03 10:00:00", "2026-07-03 10:00:00"),
+        (6, 3, 4, "follow", "2026-07-01 10:00:00", "2026-07-01 10:00:00"),
+        (7, 5, 6, "follow", "2026-07-01 10:00:00", "2026-07-01 10:00:00"),
+        (9, 7, 7, "follow", "2026-07-01 10:00:00", "2026-07-01 10:00:00"),
+    ]
+    second = [
+        first[0],
+        (4, 2, 1, " Follow", "2026-07-03 10:00:00", "2026-07-04 10:00:00"),
+        (2, 2, 1, "unfollow", "2026-07-02 10:00:00", "2026-07-02 10:00:00"),
+        (3, 2, 1, "follow", "2026-07-02 10:00:00", "2026-07-05 10:00:00"),
+        (8, 4, 3, "follow", "2026-07-08 10:00:00", "2026-07-08 10:00:00"),
+        (10, 6, 5, "follow", "2026-07-08 10:00:01", "2026-07-08 10:00:01"),
+    ]
+    run = es.StreamRun(f"{scratch}/ckpt", f"{scratch}/out")
+    for name, rows in (("a", first), ("b", second), ("c", first[:2])):
+        land(spark, f"{scratch}/landing", name, rows)
+        es.countable_follows_stream(stream_table(spark, f"{scratch}/landing", "follow_events"), run)
+    got = es.follow_backs(spark, run, events_df(spark, first).schema).select("event_id", "back_event_id").collect()
+    assert sorted(map(tuple, got)) == [(1, 4), (6, 8)]
+
+
+def test_follow_history_by_hand(spark):
+    # Rows made up for the test: a known start, a start after the first event, a deleted followee, events that change nothing.
+    follows = spark.sql("""SELECT * FROM VALUES (1L, 2L, TIMESTAMP_NTZ '2026-06-01 00:00:00'), (1L, 2L, NULL), (3L, 4L, TIMESTAMP_NTZ '2026-08-01 00:00:00'),
+      (5L, CAST(NULL AS BIGINT), NULL) AS t(follower, followee, followed_at)""")
+    at = lambda day: f"2026-07-0{day} 00:00:00"
+    steps = [(1, 1, 2, "follow", 1), (2, 1, 2, "unfollow", 2), (2, 1, 2, "unfollow", 2), (3, 1, 2, "follow", 3), (4, 3, 4, "unfollow", 1), (5, 8, 9, "unfollow", 1),
+             (6, 8, 9, "follow", 2), (7, 8, 9, "unfollow", 2), (8, 8, 9, "block", 3)]
+    events = events_df(spark, [(i, a, b, action, at(day), at(day)) for i, a, b, action, day in steps])
+    got = ev.follow_history(follows, events).collect()
+    short = lambda t: t and f"{t:%m-%d}"
+    assert sorted((r.follower, r.period, short(r.valid_from), short(r.valid_to)) for r in got) == [
+        (1, 1, "06-01", "07-02"), (1, 2, "07-03", None), (3, 1, None, "07-01"), (8, 1, "07-02", "07-02"),
+    ]
