@@ -99,7 +99,10 @@ def _confirm(group: pa.Table, percent: int, schema: pa.Schema) -> pa.Table:
 
     Classes are compared one at a time with all others.  Those that already
     belong to the largest component are passed over: any link from them to
-    another component is found from its other end.
+    another component is found from its other end.  Another component can
+    become the largest meanwhile, so that both ends are passed over.  Hence
+    those outside the component that is the largest in the end are compared
+    after all.
     """
     nodes, first = np.unique(group["class"].to_numpy(), return_index=True)
     held = group["shingles"].take(pa.array(first)).to_pylist()
@@ -110,12 +113,8 @@ def _confirm(group: pa.Table, percent: int, schema: pa.Schema) -> pa.Table:
     component = np.arange(len(nodes))
     links = []
     mark = np.zeros(len(names), np.int32)
-    for x in np.argsort(-sizes, kind="stable"):
-        members = np.bincount(component, minlength=len(nodes))
-        if members.max() == len(nodes):
-            break
-        if members.max() > 1 and component[x] == members.argmax():
-            continue
+
+    def compare(x: int) -> None:
         own = codes[begins[x] : begins[x] + sizes[x]]
         mark[own] = 1
         shared = np.add.reduceat(mark[codes], begins)
@@ -126,6 +125,17 @@ def _confirm(group: pa.Table, percent: int, schema: pa.Schema) -> pa.Table:
                 y = alike[component[alike] == other][0]
                 links.append((int(nodes[x]), int(nodes[y])))
                 component[component == other] = component[x]
+
+    passed_over = []
+    for x in np.argsort(-sizes, kind="stable"):
+        members = np.bincount(component, minlength=len(nodes))
+        if members.max() > 1 and component[x] == members.argmax():
+            passed_over.append(x)
+        else:
+            compare(x)
+    largest = np.bincount(component).argmax()
+    for x in [x for x in passed_over if component[x] != largest]:
+        compare(x)
     u, v = zip(*links, strict=True) if links else ((), ())
     return pa.table([pa.array(u, pa.int64()), pa.array(v, pa.int64())], schema=schema)
 

@@ -81,22 +81,36 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates(docs, rows, monkeypatch):
-    import edgeflow.llm.near_duplicates as module
-
+def _near_duplicates(rows, percent=85):
     sets = [_shingles(t) for _, t in rows]
     group = list(range(len(rows)))
     for a in range(len(rows)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 group = [group[b] if g == group[a] else g for g in group]
     ids = {g: min((i for (i, _), h in zip(rows, group) if h == g and i is not None), default=None) for g in group}
-    want = sorted(((i, len(s), ids[g], i == ids[g]) for (i, _), s, g in zip(rows, sets, group)), key=str)
+    return sorted(((i, len(s), ids[g], i == ids[g]) for (i, _), s, g in zip(rows, sets, group)), key=str)
+
+
+def test_near_duplicates(docs, rows, monkeypatch):
+    import edgeflow.llm.near_duplicates as module
+
+    want = _near_duplicates(rows)
     for block in (2_000, 1):  # one task per group, and groups cut into blocks
         monkeypatch.setattr(module, "BLOCK_CLASSES", block)
         assert sorted(map(tuple, near_duplicates(docs).collect()), key=str) == want
 
 
+def test_near_duplicates_are_linked_when_another_component_outgrows_theirs(spark):
+    words = _passage(random.Random(11), 1_200).split()
+    # Each excerpt is similar to the next; the last two make the second half of the chain the larger one.
+    excerpts = [(0, 1000), (60, 1050), (120, 1090), (180, 1160), (190, 1160)]
+    rows = [(i, " ".join(words[a : b + 4])) for i, (a, b) in enumerate(excerpts)]
+    want = _near_duplicates(rows)
+    assert {r[2] for r in want} == {0}
+    assert sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str) == want
+
+
 def test_benchmark_leaks(spark, docs, rows):
     texts = dict(rows)
     leaked = " ".join(texts[4].split()[5:40])
