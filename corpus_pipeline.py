@@ -22,6 +22,8 @@ from edgeflow.sources.tables import read_table
 
 # Below even odds, so that good documents stay when the classifier is in doubt.
 LEAST_QUALITY = 0.2
+# Percent of their shingles that two documents share at least to count as near copies.
+NEAR_COPY_PERCENT = 80
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +34,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies; of rows that repeat id and text one stays."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    kept = near_duplicates(docs, percent=NEAR_COPY_PERCENT).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
     stay = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
     return stay.dropDuplicates(["doc_id", "text_key"]).select("row.*")

@@ -14,9 +14,9 @@ sketches serve m * m tables (after Andoni and Indyk's tensoring).
    for one task is cut into blocks, and each two blocks meet in one task.
 4. Confirmed links are followed to connected components.
 
-A pair at the threshold 0.85 shares no table with a chance of 7 in 100,000;
-more similar pairs are missed far more rarely, and a group of copies only if
-all of its chains break.
+A pair of similarity 0.85 shares no table with a chance of 7 in 100,000, one of
+0.8 with a chance of 6 in 10,000; more similar pairs are missed far more rarely,
+and a group of copies only if all of its chains break.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import distinct_documents
 from edgeflow.llm.benchmark_leaks import benchmark_leaks, without_leaks
 from edgeflow.llm.bpe import ChunkEncoder, encode_texts, read_tokenizer, with_decoded
 from edgeflow.llm.compression_quality import CompressionClassifier, fit_quality, with_quality
@@ -111,6 +112,12 @@ def test_near_duplicates_are_linked_when_another_component_outgrows_theirs(spark
     assert sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str) == want
 
 
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    words = _passage(random.Random(13), 1_200).split()
+    rows = [(i, " ".join(words[a : a + 1_004])) for i, a in enumerate((0, 100))]  # 900 of 1,100 shingles are shared
+    assert [r.doc_id for r in distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()] == [0]
+
+
 def test_benchmark_leaks(spark, docs, rows):
     texts = dict(rows)
     leaked = " ".join(texts[4].split()[5:40])
