@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from edgeflow.operators.broadcast import checked_broadcast
 
 
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
 def _shingles(text: Column, width: int) -> Column:
     """Hashes of every ``width`` consecutive words, case and punctuation ignored; a shorter text is one shingle."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     # The inner function takes the words as an argument, so that they are split once and not per shingle.
-    all_words = F.array(F.coalesce(words, F.array().cast("array<string>")))
+    all_words = F.array(F.coalesce(_words(text), F.array().cast("array<string>")))
     hashes = F.transform(
         all_words,
         lambda w: F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(
@@ -59,8 +62,8 @@ def benchmark_leaks(
     document's ``xxhash64(text)``, which tells rows with equal ids apart.
 
     Null and empty texts hold nothing, on either side.  An item of fewer than
-    ``width`` words only matches a document of exactly these words.  Repeated
-    documents or items give one row; missing ids are returned as null.  Other
+    ``width`` words is one shingle, and every document with these words in a row
+    contains it.  Repeated or items give one row; missing ids are returned as null.  Other
     columns are ignored.  Without documents or items the result is empty.
     """
     known = items.select(
@@ -72,13 +75,17 @@ def benchmark_leaks(
     length = F.least(F.floor(largest * (1 - threshold) + 1e-9) + 1, F.col("n")).cast("int")
     sketches = known.select(F.explode(F.slice("own", F.lit(1), length)).alias("shingle")).distinct()
 
+    # Documents also get shingles of the lengths of shorter items, mostly none.
+    short = items.select(F.size(_words(F.col(item_text_col))).alias("n")).where(F.col("n").between(1, width - 1)).distinct()
+    in_doc = F.concat(*(_shingles(F.col("text"), n) for n in [width, *(row.n for row in short.collect())]))
+
     text = F.col(text_col)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    scanned = rows.select("doc_id", "text_key", F.explode(_shingles(F.col("text"), width)).alias("shingle"))
+    scanned = rows.select("doc_id", "text_key", F.explode(in_doc).alias("shingle"))
     hits = scanned.join(_small(sketches), "shingle").select(F.col("text_key").alias("hit")).distinct()
     suspects = rows.join(hits, F.col("text_key") == F.col("hit"), "left_semi")
 
-    held = suspects.select("doc_id", "text_key", F.explode(F.array_distinct(_shingles(F.col("text"), width))).alias("shingle"))
+    held = suspects.select("doc_id", "text_key", F.explode(F.array_distinct(in_doc)).alias("shingle"))
     members = known.select("item", "item_id", "n", F.explode("own").alias("shingle"))
     shared = held.join(_small(members), "shingle").groupBy("doc_id", "text_key", "item", "item_id", "n")
     share = F.count_distinct("shingle") / F.col("n")

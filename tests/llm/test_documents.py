@@ -143,6 +143,16 @@ def test_partly_leaked_items_are_found_up_to_the_threshold(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want
 
 
+def test_items_of_a_few_words_are_found_in_longer_documents(spark):
+    words = _passage(random.Random(7), 60).split()
+    docs = [(0, " ".join(words[:40])), (1, " ".join(words[11:])), (2, " ".join(words[10:12])), (3, " ".join(words[::-1]))]
+    items = [(n, " ".join(words[10 : 10 + n])) for n in (1, 2, 4, 6)]
+    want = {(d, n) for d, text in docs for n, item in items if f" {item} " in f" {text} "}
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    found = found.collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and all(r.containment == 1 for r in found)
+
+
 def test_ids_are_those_of_the_whole_text(docs, rows, tokenizer, scratch):
     from tokenizers import Tokenizer
 
