@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from edgeflow.llm.benchmark_leaks import without_leaks
 from edgeflow.llm.bpe import encode_texts
 from edgeflow.llm.compression_quality import with_quality
-from edgeflow.llm.near_duplicates import near_duplicates
+from edgeflow.llm.near_duplicates import without_near_duplicates
 from edgeflow.llm.personal_data import masked_documents, trained_tagger
 from edgeflow.llm.queries import default_tokenizer, fitted_quality
 from edgeflow.session import fresh_folder
@@ -34,10 +34,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies; of rows that repeat id and text one stays."""
-    kept = near_duplicates(docs, percent=NEAR_COPY_PERCENT).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
-    stay = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return stay.dropDuplicates(["doc_id", "text_key"]).select("row.*")
+    return without_near_duplicates(docs, percent=NEAR_COPY_PERCENT)
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

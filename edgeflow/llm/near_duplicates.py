@@ -151,22 +151,8 @@ def _with_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 85, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
-
-    Two documents are linked if their sets of ``width``-word shingles share at
-    least ``percent`` of their union.  ``component_id`` is the smallest id that
-    links lead to; ``kept`` marks the document with that id.
-
-    A-Z is folded; words are runs of characters other than ASCII white space.
-    A text with fewer words is one shingle.  A null or empty text has no
-    shingles and is linked with nothing.  A row without an id never gives its
-    component a name; a component of only such rows has none and keeps them.
-    Repeated rows each get the same result.  Other columns are ignored.  An
-    empty table gives an empty result.
-    """
+def _with_components(docs: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id, kept`` for every row of ``docs``, as in ``near_duplicates``."""
     schema = {ddl: to_arrow_schema(docs.sparkSession.createDataFrame([], ddl).schema) for ddl in (SKETCHED, SET, LINK)}
     doc_id, text = F.col(id_col).cast("long"), F.col(text_col)
     rows = docs.select(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
@@ -193,14 +179,49 @@ def near_duplicates(
         .applyInArrow(lambda group: _confirm(group, percent, schema[LINK]), LINK)
     )
     found = connected_components(links).select(F.col("node").alias("class"), "component")
-    named = filled.groupBy("class").agg(F.min("doc_id").alias("least")).join(found, "class", "left")
-    named = named.select("class", "least", F.coalesce("component", "class").alias("component"))
-    names = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    by_class = named.join(names, "component").select("class", "component_id")
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (
-        sketched.select("doc_id", "n_shingles", "class")
-        .join(by_class, "class", "left")
-        .select("doc_id", "n_shingles", own.alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    # The row that stays: the smallest id, and of equal or missing ids the smallest text key.
+    first = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+    named = filled.groupBy("class").agg(F.min(first).alias("first")).join(found, "class", "left")
+    named = named.select("class", "first", F.coalesce("component", "class").alias("component"))
+    names = named.groupBy("component").agg(F.min("first").alias("first"))
+    by_class = named.select("class", "component").join(names, "component").select("class", "first")
+    alone = F.col("n_shingles") == 0
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    return sketched.select("doc_id", "text_key", "n_shingles", "class").join(by_class, "class", "left").select(
+        "doc_id",
+        "text_key",
+        "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        (alone | stays).alias("kept"),
     )
+
+
+def near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 85, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
+
+    Two documents are linked if their sets of ``width``-word shingles share at
+    least ``percent`` of their union.  ``component_id`` is the smallest id that
+    links lead to; ``kept`` marks the document with that id.  If different texts
+    of a component have that id, one of them is kept.
+
+    A-Z is folded; words are runs of characters other than ASCII white space.
+    A text with fewer words is one shingle.  A null or empty text has no
+    shingles and is linked with nothing.  A row without an id never gives its
+    component a name; a component of only such rows has none and keeps one text.
+    Repeated rows each get the same result.  Other columns are ignored.  An
+    empty table gives an empty result.
+    """
+    return _with_components(docs, width, percent, id_col, text_col).drop("text_key")
+
+
+def without_near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 85, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs``, all columns, that ``near_duplicates`` keeps; of rows that repeat id and text one stays."""
+    kept = _with_components(docs, width, percent, id_col, text_col).where("kept")
+    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")

@@ -118,6 +118,14 @@ def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
     assert [r.doc_id for r in distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()] == [0]
 
 
+def test_corpus_keeps_one_near_copy_where_ids_are_missing_or_repeated(spark):
+    rng = random.Random(17)
+    a, b, c, d = (_passage(rng, 120) for _ in range(4))
+    rows = [(1, a), (None, f"{a} x"), (None, ""), (None, b), (None, f"{b} x"), (3, c), (3, f"{a} y"), (4, d), (4, f"{d} x")]
+    kept = distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text.removesuffix(" x") for r in kept) == sorted(["", a, b, c, d])
+
+
 def test_benchmark_leaks(spark, docs, rows):
     texts = dict(rows)
     leaked = " ".join(texts[4].split()[5:40])
