@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from edgeflow.llm import benchmark_leaks as leaks
 from edgeflow.llm.bpe import encode_texts, read_tokenizer, with_decoded
 from edgeflow.llm.compression_quality import CompressionClassifier, fit_quality, with_quality
+from edgeflow.llm.hard_negatives import hard_negatives
 from edgeflow.llm.id_files import read_id_files, write_id_files
 from edgeflow.llm.license_notices import license_notices
 from edgeflow.llm.near_duplicates import near_duplicates
 from edgeflow.llm.nearest_vectors import nearest_vectors
 from edgeflow.llm.personal_data import KINDS, personal_data, trained_tagger
+from edgeflow.llm.quality_rules import COUNTS, fit_rules, with_verdict
 from edgeflow.llm.repeated_windows import remove_repeated_windows
+from edgeflow.llm.target_sampling import target_sample
 from edgeflow.session import fresh_folder
 from edgeflow.sources.tables import read_table
 
@@ -121,3 +124,22 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth vector."""
     return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the learned quality rules, with the statistics behind the fixed ones."""
+    docs, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
+    rules = fit_rules(docs, labels.where(~held_out(F.col("doc_id"))))
+    return with_verdict(docs, rules).select("doc_id", *COUNTS, "base_failed", "kept")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh vector carries the next label, a stand-in for label noise."""
+    vectors = read_table(spark, folder, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark."""
+    return target_sample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
