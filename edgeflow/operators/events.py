@@ -139,6 +139,36 @@ def top_daily(net: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+HOUR = 3_600_000_000  # microseconds
+
+
+def followed_hours(events: DataFrame) -> DataFrame:
+    """``followee, hour, follows``: follows by other accounts per hour of event time, numbered from 1970 on.
+
+    The caller deduplicates by event_id and drops late events first.  The hour
+    is UTC's; ``event_time`` is an instant.
+    """
+    follows = valid_events(events).where((F.col("action") == "follow") & (F.col("follower") != F.col("followee")))
+    hourly = follows.groupBy("followee", F.window("event_time", "1 hour").alias("w")).agg(F.count("*").alias("follows"))
+    return hourly.select("followee", F.floor(F.unix_micros("w.start") / F.lit(HOUR)).alias("hour"), "follows")
+
+
+def follow_bursts(hours: DataFrame, usual_hours: int = 168, least: int = 3, times: int = 5) -> DataFrame:
+    """``followee, hour, follows, usual``: the first hour of every burst.
+
+    In a burst hour an account gains at least ``least`` followers, and more than
+    ``times`` its hourly average over the ``usual_hours`` before.  Hours that
+    ``hours`` lacks count as 0.
+    """
+    w = Window.partitionBy("followee").orderBy("hour")
+    before = F.coalesce(F.sum("follows").over(w.rangeBetween(-usual_hours, -1)), F.lit(0))
+    burst = (F.col("follows") >= least) & (usual_hours * F.col("follows") > times * F.col("before"))
+    judged = hours.withColumn("before", before).withColumn("burst", burst)
+    goes_on = F.coalesce(F.bool_or("burst").over(w.rangeBetween(-1, -1)), F.lit(False))
+    first = judged.withColumn("goes_on", goes_on).where(F.col("burst") & ~F.col("goes_on"))
+    return first.select("followee", "hour", "follows", (F.col("before") / usual_hours).alias("usual"))
+
+
 def countable_follows(events: DataFrame, max_delay: str = "48 hours") -> DataFrame:
     """On-time follows of other accounts: ``event_id, follower, followee, event_time``."""
     follows = valid_events(on_time(events, max_delay)).where((F.col("action") == "follow") & (F.col("follower") != F.col("followee")))

@@ -8,8 +8,11 @@ checkpoints go to fresh folders under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from edgeflow.operators import shared_follows, timed_cycles
 from edgeflow.operators.events import follow_graph_changes as graph_changes
+from edgeflow.operators.events import valid_events
 from edgeflow.plans.table_jobs import follow_history_job
 from edgeflow.session import fresh_folder
 from edgeflow.sources.tables import read_table, stream_table
@@ -159,3 +162,51 @@ ch AS (SELECT * FROM (SELECT *, lag(action, 1, 'unfollow') OVER (PARTITION BY fo
 pe AS (SELECT *, lead(moment) OVER (PARTITION BY follower, followee ORDER BY k, moment, event_id) AS until FROM ch)
 SELECT follower, followee, CAST(row_number() OVER (PARTITION BY follower, followee ORDER BY k, moment, event_id) AS INTEGER) AS period,
   moment AS valid_from, until AS valid_to FROM pe WHERE action = 'follow'"""
+
+
+def timed_follow_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow rings as they formed: a follows b, then b follows c, then c follows a, within a week."""
+    follows = valid_events(read_table(spark, folder, "follow_events")).where(F.col("action") == "follow")
+    return timed_cycles.timed_follow_cycles(follows)
+
+
+TIMED_FOLLOW_CYCLES_SQL = f"""WITH {EVENTS_CTE},
+f AS (SELECT event_id, follower AS s, followee AS d, event_time AS t FROM ok WHERE action = 'follow' AND follower <> followee)
+SELECT x.event_id AS first_event_id, y.event_id AS second_event_id, z.event_id AS third_event_id, x.s AS a, y.s AS b, z.s AS c,
+  x.t AS started_at, z.t AS closed_at
+FROM f x JOIN f y ON y.s = x.d AND y.t > x.t JOIN f z ON z.s = y.d AND z.d = x.s AND z.t > y.t AND z.t <= x.t + INTERVAL 7 DAY"""
+
+
+def shared_follow_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """How long any two friends followed the same accounts at the same time."""
+    follows, events = read_table(spark, folder, "follows"), read_table(spark, folder, "follow_events")
+    last = [df.agg(F.max(c)).first()[0] for df, c in ((follows, "followed_at"), (events, "event_time"))]
+    latest = max((t for t in last if t is not None), default=None)
+    until = F.lit(latest).cast(events.schema["event_time"].dataType)
+    return shared_follows.shared_follow_periods(follow_history(spark, folder), until)
+
+
+SHARED_FOLLOW_PERIODS_SQL = f"""WITH h AS ({FOLLOW_HISTORY_SQL}),
+x AS (SELECT greatest((SELECT max(followed_at) FROM follows), (SELECT max(event_time) FROM follow_events)) AS latest),
+fr AS (SELECT DISTINCT least(follower, followee) AS low, greatest(follower, followee) AS high FROM h WHERE follower <> followee),
+s AS (SELECT follower, followee, valid_from AS f, coalesce(valid_to, latest) AS t FROM h, x WHERE valid_from IS NOT NULL)
+SELECT low, high, count(DISTINCT a.followee) AS shared_accounts,
+  sum(epoch_us(least(a.t, b.t)) - epoch_us(greatest(a.f, b.f))) / 1000000 AS shared_seconds
+FROM fr JOIN s a ON a.follower = low JOIN s b ON b.follower = high AND b.followee = a.followee
+WHERE a.followee NOT IN (low, high) AND least(a.t, b.t) > greatest(a.f, b.f) GROUP BY low, high"""
+
+
+def follow_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms for accounts that gain followers far faster than usual, one per burst."""
+    run = _run(spark, "follow_bursts")
+    es.follow_bursts_stream(_events(spark, folder), run)
+    return es.follow_bursts(spark, run, read_table(spark, folder, "follow_events"))
+
+
+FOLLOW_BURSTS_SQL = f"""WITH {EVENTS_CTE},
+n AS (SELECT followee, date_trunc('hour', event_time) AS h, count(*) AS n FROM ok
+  WHERE action = 'follow' AND follower <> followee AND received_at <= event_time + INTERVAL 2 HOUR GROUP BY ALL),
+u AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY followee ORDER BY h RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0) AS week FROM n),
+b AS (SELECT * FROM u WHERE n >= 3 AND 168 * n > 5 * week)
+SELECT followee, h AS hour_start, n AS follows, week / 168 AS usual FROM b
+WHERE NOT EXISTS (SELECT 1 FROM b p WHERE p.followee = b.followee AND p.h = b.h - INTERVAL 1 HOUR)"""

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeflow.operators import audiences, cycle_groups, degrees, edges as ed, influence, lists, mutual, paths, quality, reach, triads, triangles as tri
+from edgeflow.operators import audiences, cores, cycle_groups, degrees, density, edges as ed, influence, lists, mutual, paths, quality, reach, triads, triangles as tri
+from edgeflow.session import fresh_folder
+from edgeflow.sources.adjacency import read_adjacency, write_adjacency
 from edgeflow.sources.lines import parse_path_lines
 from edgeflow.sources.tables import read_table
 
@@ -406,3 +408,25 @@ s AS (SELECT x.dst AS a, y.dst AS b, count(*) AS shared FROM p x JOIN p y ON x.s
 j AS (SELECT a, b, shared, shared / (na.n + nb.n - shared) AS similarity FROM s JOIN n na ON na.dst = a JOIN n nb ON nb.dst = b),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS INTEGER) AS rank FROM j)
 SELECT a AS account, rank, b AS similar_account, shared, similarity FROM r WHERE rank <= 10"""
+
+
+def follow_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each account sits in the core of the follow graph."""
+    return cores.core_numbers(follow_edge_list(spark, folder))
+
+
+def densest_follow_block(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that follow each other about as densely as any set of accounts does."""
+    return density.densest_block(follow_edge_list(spark, folder))
+
+
+def compact_adjacency_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted follower lists in pieces of 1,000, stored as gaps and read back."""
+    out = fresh_folder(spark, "adjacency")
+    write_adjacency(follow_edge_list(spark, folder), out)
+    return read_adjacency(spark, out)
+
+
+COMPACT_ADJACENCY_FILES_SQL = f"""WITH {EDGES_CTE}, {PAIRS_CTE},
+r AS (SELECT dst AS account, src, row_number() OVER (PARTITION BY dst ORDER BY src) - 1 AS place FROM p WHERE src <> dst)
+SELECT account, CAST(place // 1000 + 1 AS INTEGER) AS piece, list(src ORDER BY src) AS followers FROM r GROUP BY ALL"""

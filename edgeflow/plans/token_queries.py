@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeflow.operators import phrases
 from edgeflow.operators import tokens as tk
 from edgeflow.plans.table_jobs import token_count_job as store_token_counts
 from edgeflow.session import fresh_folder
@@ -81,3 +82,8 @@ def token_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = StreamRun(checkpoint=f"{out}/checkpoint", output=f"{out}/counts")
     run_token_stream(stream_table(spark, folder, "post_lines"), run)
     return token_counts(spark, run)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of any length that at least ten lines and a thousandth of all lines hold."""
+    return phrases.frequent_phrases(post_lines(spark, folder))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from edgeflow.operators import events as ev
 from edgeflow.operators.triangles import triangle_count
@@ -129,6 +129,63 @@ def hourly_windows(spark: SparkSession, run: StreamRun, events: DataFrame | None
     return done.unionByName(tail)
 
 
+# ---- bursts of follows ----------------------------------------------------------
+
+BURST_HISTORY = 169  # hours before an hour that decide whether a burst begins in it
+FOLLOWED_SCHEMA = StructType().add("followee", "long").add("hour", "long").add("follows", "long")
+BURST_SCHEMA = StructType([*FOLLOWED_SCHEMA, StructField("usual", DoubleType())])
+
+
+def _instants(events: DataFrame) -> DataFrame:
+    """Events with wall-clock times, which are UTC, turned into instants."""
+    if events.schema["event_time"].dataType.typeName() != "timestamp_ntz":
+        return events
+    return events.withColumns({name: ev.utc_instant(name) for name in ("event_time", "received_at")})
+
+
+def follow_bursts_stream(events: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
+    """Append an alarm for the first hour of each burst as soon as that hour is complete.
+
+    Spark's state holds the open hours only.  Complete ones go to a table, from
+    which each micro-batch reads the week before its own hours.
+    """
+    spark, hours_table = events.sparkSession, f"{run.output}-hours"
+    fresh = ev.on_time(_instants(events)).withWatermark("event_time", "2 hours").dropDuplicates(["event_id", "event_time"])
+
+    def alarms(batch: DataFrame) -> DataFrame:
+        # The batch's own hours are in the table by now.
+        first, last = batch.agg(F.min("hour"), F.max("hour")).first()
+        recent = read_batches(spark, hours_table, FOLLOWED_SCHEMA).drop("batch_id")
+        found = ev.follow_bursts(recent.where(F.col("hour").between((first or 0) - BURST_HISTORY, last or 0)))
+        return found.join(batch.select("followee", "hour"), ["followee", "hour"], "left_semi")
+
+    write = batch_writer({hours_table: lambda batch: batch, run.output: alarms})
+    return finish_query(start_query(ev.followed_hours(fresh), run, write, "append", available_now), available_now)
+
+
+def follow_bursts(spark: SparkSession, run: StreamRun, events: DataFrame | None = None) -> DataFrame:
+    """``followee, hour_start, follows, usual`` for every alarm so far.
+
+    The last hours of a bounded input stay open, since no later event completes
+    them.  Given the same ``events`` as a batch, they are judged here.
+    """
+    found = read_batches(spark, run.output, BURST_SCHEMA).drop("batch_id")
+    start = F.timestamp_micros(F.col("hour") * ev.HOUR)
+    if events is not None:
+        wall_clock = events.schema["event_time"].dataType.typeName() == "timestamp_ntz"
+        done = read_batches(spark, f"{run.output}-hours", FOLLOWED_SCHEMA).drop("batch_id")
+        last = done.agg(F.max("hour")).first()[0]
+        late = _instants(events)
+        if last is not None:
+            late = late.where(F.unix_micros("event_time") >= (last + 1) * ev.HOUR)
+            done = done.where(F.col("hour") > last - BURST_HISTORY)
+        tail = ev.follow_bursts(done.unionByName(ev.followed_hours(ev.on_time(late).dropDuplicates(["event_id"]))))
+        found = found.unionByName(tail if last is None else tail.where(F.col("hour") > last))
+        found = found.withColumn("hour_start", start)
+        start = ev.utc_wall_clock("hour_start") if wall_clock else F.col("hour_start")
+    return found.select("followee", start.alias("hour_start"), "follows", "usual")
+
+
 # ---- daily trending -------------------------------------------------------------
 
 def daily_net_stream(events: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:

@@ -73,6 +73,10 @@ CASES = [
     (evq.follow_graph_changes, evq.FOLLOW_GRAPH_CHANGES_SQL),
     (evq.follow_backs, evq.FOLLOW_BACKS_SQL),
     (evq.follow_history, evq.FOLLOW_HISTORY_SQL),
+    (evq.timed_follow_cycles, evq.TIMED_FOLLOW_CYCLES_SQL),
+    (evq.shared_follow_periods, evq.SHARED_FOLLOW_PERIODS_SQL),
+    (evq.follow_bursts, evq.FOLLOW_BURSTS_SQL),
+    (gq.compact_adjacency_files, gq.COMPACT_ADJACENCY_FILES_SQL),
     (evq.triangle_count_after_events, evq.TRIANGLE_COUNT_AFTER_EVENTS_SQL),
 ]
 

@@ -218,3 +218,29 @@ def test_follow_history_by_hand(spark):
     assert sorted((r.follower, r.period, short(r.valid_from), short(r.valid_to)) for r in got) == [
         (1, 1, "06-01", "07-02"), (1, 2, "07-03", None), (3, 1, None, "07-01"), (8, 1, "07-02", "07-02"),
     ]
+
+
+def test_follow_bursts_are_raised_once_their_hour_is_complete(spark, scratch):
+    # Events made up for the test: a usual rate, a burst of two hours, another one after it, a late event and a self-follow.
+    def follows(first_id, hour, n, followee=9):
+        at = f"2026-07-{1 + hour // 24:02d} {hour % 24:02d}:30:00"
+        return [(first_id + i, 100 + i, followee, "Follow ", at, at) for i in range(n)]
+
+    late = (90, 5, 9, "follow", "2026-07-03 02:10:00", "2026-07-03 05:00:00")
+    first = follows(1, 0, 2) + follows(10, 50, 4) + follows(20, 51, 9) + follows(95, 53, 1, followee=7) + [late, (91, 9, 9, "follow", late[4], late[4])]
+    second = first[:3] + follows(40, 60, 3) + follows(50, 61, 1, followee=8) + follows(60, 100, 5, followee=8)
+    want = [(8, "2026-07-05 04:00:00", 5, 1 / 168), (9, "2026-07-03 02:00:00", 4, 2 / 168), (9, "2026-07-03 12:00:00", 3, 15 / 168)]
+    for way in ("whole", "written", "half written"):
+        src, run = f"{scratch}/{way}", es.StreamRun(f"{scratch}/{way}-ckpt", f"{scratch}/{way}-out")
+        land(spark, src, "a", first)
+        es.follow_bursts_stream(stream_table(spark, src, "follow_events"), run)
+        # Later hours are still open, but the alarm for the burst's first hour is out.
+        assert [r.follows for r in es.follow_bursts(spark, run).collect()] == [4]
+        if way != "whole":
+            _stop_before_log(run)
+        if way == "half written":
+            _lose_a_file(run)
+        land(spark, src, "b", second)
+        es.follow_bursts_stream(stream_table(spark, src, "follow_events"), run)
+        got = es.follow_bursts(spark, run, events_df(spark, first + second)).collect()
+        assert sorted((r.followee, str(r.hour_start), r.follows, r.usual) for r in got) == want, way
