@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
-from edgeflow.llm.words import slices, window_hashes
+from edgeflow.llm.words import slices
 
-CHUNK_CHARS = 256  # average distance of cuts
+CHUNK_CHARS = 1024  # average distance of cuts
 HASHED_CHARS = 8
+MULTIPLIER = 0x9E3779B1  # odd, of the rolling hash modulo 2**32
 CACHED_CHARS = 8_000_000
 LONG_SPAN = 20_000
 SLICE_CHARS = 1_000_000
@@ -54,9 +55,13 @@ class ChunkEncoder:
         self.kept_chars = 0
 
     def cuts(self, text: str) -> list[int]:
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-        hashes = window_hashes(codes, HASHED_CHARS) >> np.uint64(40)
-        return (np.flatnonzero(hashes % np.uint64(CHUNK_CHARS) == 0) + HASHED_CHARS).tolist()
+        """Where a rolling (Rabin-Karp) hash of the last ``HASHED_CHARS`` characters is small."""
+        hashes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        width = 1
+        while width < HASHED_CHARS:  # the hashes of two neighbouring windows make that of one twice as wide
+            hashes = hashes[:-width] * np.uint32(pow(MULTIPLIER, width, 2**32)) + hashes[width:]
+            width *= 2
+        return (np.flatnonzero(hashes * np.uint32(MULTIPLIER) < 2**32 // CHUNK_CHARS) + HASHED_CHARS).tolist()
 
     def spans(self, text: str) -> list[str]:
         """The text as inner parts of chunks and repaired joins, all between certain token boundaries."""
@@ -78,7 +83,7 @@ class ChunkEncoder:
     def _encode_new(self, span: str) -> bytes:
         if self.fast is None or len(span) > LONG_SPAN:
             return np.array(self.tokenizer.encode(span, add_special_tokens=False).ids, np.uint32).tobytes()
-        return np.array(self.fast.encode(span, allowed_special="all"), np.uint32).tobytes()
+        return self.fast.encode_to_numpy(span, allowed_special="all").astype(np.uint32, copy=False).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for null and empty texts."""
