@@ -1,16 +1,17 @@
 """Text quality from how well good and bad examples help to compress a text.
 
-Two zstandard dictionaries are built from labelled text, one from good and one
-from bad documents.  A text resembles the examples whose dictionary makes it
-smaller.  The difference of the two compressed sizes, divided by their sum,
-goes through a logistic curve fitted on other labelled rows and becomes the
-probability that the text is good.
-
-What tells good text from bad is its shape, not its vocabulary, in any language.
-Hence texts are compressed by shape: letters of a kind, digits and repeated
-characters each fold into one.  They are compressed in blocks, since a
-dictionary only helps at the start of a long input; the sizes of all blocks add
-up, so whole texts count.
+zstandard dictionaries are built from labelled text, good and bad apart.  A text
+resembles the examples whose dictionary makes it smaller.  The difference of the
+two compressed sizes, divided by their sum, tells which.
+
+Each text is compared in two views.  One is its shape: letters of a kind, digits and
+repeated characters each fold into one, which tells junk from prose in any
+language.  The other is the text itself, which tells vocabularies apart.  A logistic
+curve, fitted on other labelled rows, turns both differences into the probability
+that the text is good.
+
+Texts are compressed in blocks, since a dictionary only helps at the start of a long
+input; the sizes of all blocks add up, so whole texts count.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK = 256  # bytes of folded text compressed at a time
+from edgeflow.session import written
+
+BLOCK = 256  # bytes compressed at a time
 DICTIONARY = 16_384  # bytes of each dictionary
-PIECES = 20_000  # blocks that a dictionary is built from, at most
 SMOOTHING = 100  # bytes added to the sum of sizes, so that short texts stay near the middle
 LEVEL = 3
 
@@ -34,99 +36,119 @@ LEVEL = 3
 KINDS = bytes(97 if 97 <= c <= 122 or c >= 128 else 65 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else c for c in range(256))
 
 
-def _shape(text: str | None) -> bytes:
-    kinds = np.frombuffer((text or "").encode("utf-8", "surrogatepass").translate(KINDS), np.uint8)
-    return kinds[np.flatnonzero(np.diff(kinds, prepend=kinds[:1] ^ 1))].tobytes()
+def _views(text: str | None) -> tuple[bytes, bytes]:
+    """The text's shape, and the text itself."""
+    data = (text or "").encode("utf-8", "surrogatepass")
+    kinds = np.frombuffer(data.translate(KINDS), np.uint8)
+    return kinds[np.flatnonzero(np.diff(kinds, prepend=kinds[:1] ^ 1))].tobytes(), data
 
 
-def _blocks(shape: bytes) -> list[bytes]:
-    return [shape[i : i + BLOCK] for i in range(0, len(shape), BLOCK)]
+def _blocks(view: bytes) -> list[bytes]:
+    return [view[i : i + BLOCK] for i in range(0, len(view), BLOCK)]
 
 
-def _dictionary(shapes: list[bytes]) -> bytes:
-    blocks = [block for shape in shapes for block in _blocks(shape)][:PIECES]
+def _dictionary(blocks: list[bytes]) -> bytes:
     try:
-        return zstandard.train_dictionary(DICTIONARY, blocks).as_bytes()
+        # Segments of 200 bytes matched by 8 are zstandard's own choice for text; naming them skips a long search.
+        return zstandard.train_dictionary(DICTIONARY, blocks, k=200, d=8).as_bytes()
     except zstandard.ZstdError:  # too few examples to pick from: all of them are the dictionary
         return b"".join(blocks)[:DICTIONARY]
 
 
-def _sizes(shapes: list[bytes], dictionary: bytes) -> np.ndarray:
-    """Compressed bytes of each shape, in blocks, with the dictionary's help."""
+def _size(view: bytes, packer: zstandard.ZstdCompressor) -> int:
+    """Compressed bytes of all blocks."""
+    return sum(len(packer.compress(block)) for block in _blocks(view))
+
+
+def _packer(dictionary: bytes) -> zstandard.ZstdCompressor:
     shared = zstandard.ZstdCompressionDict(dictionary)
-    packer = zstandard.ZstdCompressor(
-        level=LEVEL, dict_data=shared, write_content_size=False, write_checksum=False, write_dict_id=False
-    )
-    return np.array([sum(len(packer.compress(block)) for block in _blocks(shape)) for shape in shapes], float)
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=shared, write_content_size=False, write_checksum=False, write_dict_id=False)
 
 
 @dataclass
 class CompressionClassifier:
     """Scores texts; without examples of both kinds every score is 0.5."""
 
-    good: bytes = b""
-    bad: bytes = b""
-    curve: np.ndarray = field(default_factory=lambda: np.zeros(2))
-
-    @classmethod
-    def fit(cls, texts: list[str], labels: list[int]) -> CompressionClassifier:
-        """Even examples build the dictionaries, odd ones fit the curve."""
-        by_label = [[_shape(t) for t, y in zip(texts, labels, strict=True) if y == k and t] for k in (0, 1)]
-        if min(map(len, by_label)) < 2:
-            return cls()
-        model = cls(good=_dictionary(by_label[1][::2]), bad=_dictionary(by_label[0][::2]))
-        rest = by_label[0][1::2] + by_label[1][1::2]
-        y = np.repeat([0.0, 1.0], [len(by_label[0][1::2]), len(by_label[1][1::2])])
-        x = np.stack([np.ones(len(rest)), model._difference(rest)], 1)
-        curve = np.zeros(2)
-        for _ in range(30):  # Newton steps of a slightly damped logistic regression
-            p = 1 / (1 + np.exp(-x @ curve))
-            slope = x.T @ (y - p) - 1e-2 * curve
-            curve = curve + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), slope)
-        model.curve = curve
-        return model
-
-    def _difference(self, shapes: list[bytes]) -> np.ndarray:
-        good, bad = _sizes(shapes, self.good), _sizes(shapes, self.bad)
-        return 10 * (bad - good) / (bad + good + SMOOTHING)
+    # Per view, the dictionaries of good and of bad text.
+    dictionaries: tuple[tuple[bytes, bytes], ...] = ()
+    curve: np.ndarray = field(default_factory=lambda: np.zeros(3))
+
+    def differences(self, texts: list[str | None]) -> np.ndarray:
+        """Per text and view, how much smaller the good dictionary makes it than the bad one."""
+        packers = [[_packer(dictionary) for dictionary in pair] for pair in self.dictionaries]
+        out = np.zeros((len(texts), len(packers)))
+        for row, text in zip(out, texts, strict=True):
+            for i, (view, pair) in enumerate(zip(_views(text), packers, strict=True)):
+                good, bad = (_size(view, packer) for packer in pair)
+                row[i] = 10 * (bad - good) / (bad + good + SMOOTHING)
+        return out
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability that each text is good; null and empty texts get that of no difference."""
-        if not self.good:
+        if not self.dictionaries:
             return np.full(len(texts), 0.5)
-        difference = self._difference([_shape(t) for t in texts])
-        return 1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * difference)))
+        return 1 / (1 + np.exp(-(self.curve[0] + self.differences(texts) @ self.curve[1:])))
+
+
+def _fit_curve(differences: np.ndarray, good: np.ndarray) -> np.ndarray:
+    x = np.column_stack([np.ones(len(good)), differences])
+    curve = np.zeros(x.shape[1])
+    for _ in range(30):  # Newton steps of a slightly damped logistic regression
+        p = 1 / (1 + np.exp(-x @ curve))
+        slope = x.T @ (good - p) - 1e-2 * curve
+        curve = curve + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(curve)), slope)
+    return curve
 
 
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_label: int = 3_000,
-    sample_chars: int = 50_000,
+    blocks_per_row: int = 64,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
 ) -> CompressionClassifier:
     """Fit on at most ``rows_per_label`` labelled documents of each label, picked by a hash of the id.
 
-    Of an unusually long example at most ``sample_chars`` characters are used.
-    The sample is bounded, so its ids are replicated and its texts collected.
+    Every other example of a label goes into its dictionaries, with up to
+    ``blocks_per_row`` blocks spread evenly over the whole text; only these blocks
+    are collected.  The others fit the curve, with their whole texts.  Of documents
+    that share an id, the smallest text counts, so every run fits the same model.
     """
-    wanted = labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")).where("_id is not null").distinct()
-    picked = [
-        wanted.where(F.col("_label") == k).orderBy(F.xxhash64("_id"), "_id").limit(rows_per_label) for k in (0, 1)
-    ]
-    sample = F.broadcast(picked[0].unionByName(picked[1]))
-    rows = (
-        docs.select(F.col(id_col).alias("_doc"), F.substring(text_col, 1, sample_chars).alias("_text"))
-        .join(sample, F.col("_doc") == F.col("_id"))
-        .where("_text is not null")
-        .select("_id", "_text", "_label")
-        .limit(4 * rows_per_label)
-        .collect()
-    )
-    rows.sort(key=lambda r: (r[0], r[1]))
-    return CompressionClassifier.fit([r[1] for r in rows], [r[2] for r in rows])
+    wanted = labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("good")).where("_id is not null").distinct()
+    picked = [wanted.where(F.col("good") == k).orderBy(F.xxhash64("_id"), "_id").limit(rows_per_label) for k in (0, 1)]
+    sample = F.broadcast(picked[0].unionByName(picked[1]))  # at most 2 * rows_per_label ids
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("text")).where("text != ''")
+    examples = texts.join(sample, F.col("_doc") == F.col("_id")).groupBy("_id", "good").agg(F.min("text").alias("text"))
+    examples = written(examples.withColumn("teaches", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(2)) == 0))
+
+    def spread(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text in batch:
+                views = [_blocks(view) for view in _views(text)]
+                rows.append([[v[i] for i in np.unique(np.linspace(0, len(v) - 1, blocks_per_row).astype(int))] for v in views])
+            yield pd.DataFrame(rows, columns=["shape", "words"])
+
+    blocks = F.pandas_udf(spread, "shape array<binary>, words array<binary>")(F.col("text"))
+    taught = sorted(examples.where("teaches").select("_id", "good", blocks.alias("blocks")).collect(), key=lambda r: (r["_id"], r["good"]))
+    dictionaries = []
+    for view in ("shape", "words"):
+        by_label = [[bytes(b) for r in taught if r["good"] == k for b in r["blocks"][view]] for k in (1, 0)]
+        if not all(by_label):
+            return CompressionClassifier()
+        dictionaries.append(tuple(map(_dictionary, by_label)))
+    model = CompressionClassifier(tuple(dictionaries))
+
+    def compare(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series(model.differences(batch.tolist()).tolist())
+
+    told = sorted(examples.where("not teaches").select("_id", "good", F.pandas_udf(compare, "array<double>")(F.col("text")).alias("d")).collect())
+    if not told:
+        return CompressionClassifier()
+    return CompressionClassifier(model.dictionaries, _fit_curve(np.array([r["d"] for r in told]), np.array([r["good"] for r in told], float)))
 
 
 def with_quality(docs: DataFrame, model: CompressionClassifier, text_col: str = "text", score_col: str = "score") -> DataFrame:

@@ -190,11 +190,41 @@ def test_quality_is_learned_from_labels(spark, data_dir):
     assert all(0 <= s <= 1 for s in good + bad)
 
 
-def test_quality_of_odd_rows(docs, rows):
-    model = CompressionClassifier.fit(["Good words, in a row."] * 9 + ["BAD!! BAD!! "] * 9, [1] * 9 + [0] * 9)
+def _fitted(spark, good, bad):
+    """A model of made-up examples."""
+    rows = [(i, text, int(i < len(good))) for i, text in enumerate(good + bad)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    return fit_quality(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, quality int"))
+
+
+def test_quality_tells_vocabularies_apart(spark):
+    rng = random.Random(19)
+    # Words of equal shape: all have five letters.
+    terms = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(400)]
+    text = lambda own: " ".join(rng.choices(own, k=rng.randint(40, 400)))
+    good, bad = ([text(own) for _ in range(90)] for own in (terms[:200], terms[200:]))
+    model = _fitted(spark, good[:60], bad[:60])
+    assert model.score(good[60:]).min() > 0.5 > model.score(bad[60:]).max()
+    again = _fitted(spark, good[:60], bad[:60])
+    assert again.dictionaries == model.dictionaries and again.score(good).tolist() == model.score(good).tolist()
+
+
+def test_quality_is_learned_from_whole_texts(spark):
+    rng = random.Random(23)
+    ends = [_passage(rng, 300).split() for _ in range(2)]
+    # Good and bad texts differ only in the words of their last third, far behind the start.
+    text = lambda k: f"{_passage(rng, 12_000)} {' '.join(rng.choices(ends[k], k=6_000))}"
+    model = _fitted(spark, [text(1) for _ in range(20)], [text(0) for _ in range(20)])
+    assert model.score([text(1)])[0] > 0.5 > model.score([text(0)])[0]
+
+
+def test_quality_of_odd_rows(spark, docs, rows):
+    model = _fitted(spark, ["Good words, in a row."] * 9, ["BAD!! BAD!! "] * 9)
+    assert model.dictionaries
     scored = with_quality(docs, model).collect()
     assert len(scored) == len(rows) and all(0 <= r.score <= 1 for r in scored)
-    assert CompressionClassifier.fit([], []).score(["a", None]).tolist() == [0.5, 0.5]
+    assert _fitted(spark, ["good"], []).score(["a", None]).tolist() == [0.5, 0.5]
+    assert CompressionClassifier().score([]).tolist() == []
 
 
 def test_license_notices(spark, docs, rows):
