@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeflow.operators.broadcast import checked_broadcast
+from edgeflow.session import written
 
 
 def _words(text: Column) -> Column:
@@ -63,8 +64,8 @@ def benchmark_leaks(
 
     Null and empty texts hold nothing, on either side.  An item of fewer than
     ``width`` words is one shingle, and every document with these words in a row
-    contains it.  Repeated or items give one row; missing ids are returned as null.  Other
-    columns are ignored.  Without documents or items the result is empty.
+    contains it.  Repeated documents and items give one row; missing ids are returned
+    as null.  Other columns are ignored.  Without documents or items the result is empty.
     """
     known = items.select(
         F.col(item_id_col).alias("item_id"), F.array_sort(F.array_distinct(_shingles(F.col(item_text_col), width))).alias("own")
@@ -82,8 +83,9 @@ def benchmark_leaks(
     text = F.col(text_col)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     scanned = rows.select("doc_id", "text_key", F.explode(in_doc).alias("shingle"))
-    hits = scanned.join(_small(sketches), "shingle").select(F.col("text_key").alias("hit")).distinct()
-    suspects = rows.join(hits, F.col("text_key") == F.col("hit"), "left_semi")
+    # Few texts hit a sketch.  Their keys travel to the texts, so that no text is shuffled.
+    hits = written(scanned.join(_small(sketches), "shingle").select(F.col("text_key").alias("hit")).distinct())
+    suspects = rows.join(_small(hits), F.col("text_key") == F.col("hit"), "left_semi")
 
     held = suspects.select("doc_id", "text_key", F.explode(F.array_distinct(in_doc)).alias("shingle"))
     members = known.select("item", "item_id", "n", F.explode("own").alias("shingle"))
@@ -97,5 +99,5 @@ def benchmark_leaks(
 def without_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs``, all columns, that contain no benchmark item (see ``benchmark_leaks``)."""
     found = benchmark_leaks(docs, items, id_col=id_col, text_col=text_col, **options)
-    leaked = found.select(F.col("text_key").alias("_leaked_text")).distinct()
+    leaked = _small(written(found.select(F.col("text_key").alias("_leaked_text")).distinct()))
     return docs.join(leaked, F.xxhash64(docs[text_col]) == leaked["_leaked_text"], "left_anti")

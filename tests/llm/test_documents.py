@@ -137,6 +137,15 @@ def test_benchmark_leaks(spark, docs, rows):
     assert without_leaks(docs, items.limit(0)).count() == len(rows)
 
 
+def test_texts_are_not_shuffled_to_find_leaks(spark, docs, capsys):
+    items = docs.select(F.col("doc_id").alias("item_id"), "text").where("doc_id = 3")
+    without_leaks(docs, items).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    benchmark_leaks(docs, items).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_partly_leaked_items_are_found_up_to_the_threshold(spark):
     rng = random.Random(5)
     items, docs, want = [], [], set()
