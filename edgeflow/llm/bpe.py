@@ -102,6 +102,14 @@ class ChunkEncoder:
             out.append(np.frombuffer(b"".join(parts), np.uint32))
         return out
 
+    def encode_whole(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The same ids, without looking for chunks met before: quicker where texts share little."""
+        # Long texts are cut, because one endless word would take the fast encoder very long.
+        return [
+            self.encode([text])[0] if len(text or "") > LONG_SPAN else np.frombuffer(self._encode_new(text or ""), np.uint32)
+            for text in texts
+        ]
+
 
 def _by_rank(tokenizer_json: str) -> tiktoken.Encoding | None:
     """The same tokenizer in a faster library, if the rank of each merge is the order of its id."""

@@ -58,7 +58,7 @@ def write_id_files(
         for rows in slices(batches, 1, SLICE_CHARS):
             part = rows[0][2]
             texts = [row[1] for row in rows]
-            held += [np.append(ids, np.uint32(end_id)) for ids in encoder(tokenizer_json).encode(texts)]
+            held += [np.append(ids, np.uint32(end_id)) for ids in encoder(tokenizer_json).encode_whole(texts)]
             names += [row[0] for row in rows]
             chars += sum(len(text or "") for text in texts)
             if chars >= FRAME_CHARS:

@@ -28,6 +28,7 @@ START = CERTAIN // 4
 RATE = 5  # chances move by 2**-RATE of the way to the last outcome
 RECOUNT_EVERY = 16  # steps between new shares of the lengths
 WORD, WIDE, TOP = 2.0**16, 2.0**32, 2.0**48
+SHARE, NARROW = 1 / TOTAL, 1 / WIDE  # exact, and quicker to multiply by than to divide by their inverses
 
 
 class _Model:
@@ -102,7 +103,8 @@ class _Model:
 
 
 def _bits(ids: np.ndarray) -> np.ndarray:
-    return np.frexp(ids.astype(np.float64))[1].astype(np.int64)
+    # The exponent field of a double; that of 0 lies far below.
+    return np.maximum((ids.astype(np.float64).view(np.int64) >> 52) - 1022, 0)
 
 
 # By an id's length in bits: its leading bit, and the share of one value of the bits below.
@@ -123,12 +125,10 @@ def encode(ids: np.ndarray) -> tuple[bytes, list[int], list[int]]:
     flat, at = words.ravel(), model.lanes * words.shape[1] + 1
 
     def put_words() -> None:
-        carry = np.flatnonzero(low >= TOP)
-        flat[at[carry] - 1] += np.uint32(1)
-        low[carry] -= TOP
+        # A word may take a 17th bit, which is carried over at the end.
         full = np.flatnonzero(span <= WIDE)
         while len(full):
-            word = np.floor(low[full] / WIDE)
+            word = np.floor(low[full] * NARROW)
             flat[at[full]] = word
             at[full] += 1
             low[full] = (low[full] - word * WIDE) * WORD
@@ -142,7 +142,7 @@ def encode(ids: np.ndarray) -> tuple[bytes, list[int], list[int]]:
         missed = ~(right1 | right2)
         length = _bits(own)
         for begin, size in (model.outcome_share(right2, right1), model.length_share(np.where(missed, length, model.none))):
-            share = np.floor(span / TOTAL)
+            share = np.floor(span * SHARE)
             low += share * begin
             np.multiply(share, size, out=span)
         put_words()
@@ -152,12 +152,12 @@ def encode(ids: np.ndarray) -> tuple[bytes, list[int], list[int]]:
         put_words()
         model.update(own, right2, right1)
     for _ in range(3):
-        word = np.floor(low / WIDE)
+        word = np.floor(low * NARROW)
         flat[at] = word
         at += 1
         low = (low - word * WIDE) * WORD
     over = np.flatnonzero(flat > 0xFFFF)
-    while len(over):  # carries that were put off
+    while len(over):
         flat[over] -= np.uint32(1 << 16)
         flat[over - 1] += np.uint32(1)
         over = over[flat[over - 1] > 0xFFFF] - 1
@@ -197,13 +197,13 @@ def decode(data: bytes, sizes: list[int], checksums: list[int], n: int) -> np.nd
     columns = np.zeros((min(BLOCK_IDS, n), blocks), np.uint32)
     for k in range(len(columns)):
         model.predict()
-        share = np.floor(span / TOTAL)
+        share = np.floor(span * SHARE)
         place = np.floor(code / share)
         right2 = place < model.end2
         right1 = (place < model.end1) & ~right2
         missed = ~(right1 | right2)
         narrow(share, *model.outcome_share(right2, right1))
-        share = np.floor(span / TOTAL)
+        share = np.floor(span * SHARE)
         place = np.minimum(code / share, TOTAL).astype(np.int16)
         length = np.minimum((model.ends <= place).view(np.uint8).sum(0, dtype=np.uint8), data[0]).astype(np.int64)
         narrow(share, *model.length_share(np.where(missed, length, model.none)))
