@@ -132,7 +132,7 @@ SELECT row_number() OVER (ORDER BY line) AS position, line FROM kept"""
 def ingest_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed edges with file and line number; malformed lines quarantined."""
     out = fresh_folder(spark, "ingest_edge_lines")
-    return edge_jobs.ingest_edge_lines(read_table(spark, folder, "edge_lines"), f"{out}/edges", f"{out}/quarantine")
+    return edge_jobs.ingest_edge_lines(read_table(spark, folder, "edge_lines"), out)
 
 
 INGEST_EDGE_LINES_SQL = f"WITH {EDGE_PARSE_CTE}\nSELECT file, line_no, src, dst FROM pe WHERE ok"
@@ -200,7 +200,7 @@ FROM pp WHERE ok"""
 def clean_follow_edges(spark: SparkSession, folder: str) -> DataFrame:
     """One row per following pair of distinct accounts, bad rows quarantined."""
     out = fresh_folder(spark, "clean_follow_edges")
-    return clean_follow_edges_job(read_table(spark, folder, "follows"), f"{out}/edges", f"{out}/quarantine")
+    return clean_follow_edges_job(read_table(spark, folder, "follows"), out)
 
 
 CLEAN_FOLLOW_EDGES_SQL = """SELECT follower AS src, followee AS dst, count(*) AS n,

@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edgeflow.operators.events import follow_history
 from edgeflow.operators.quality import clean_follow_edges
 from edgeflow.operators.tokens import token_count
 from edgeflow.sources.lines import read_lines
-from edgeflow.sources.runs import append_run, commit, latest_committed, new_run_id
+from edgeflow.sources.runs import commit, committed_runs, new_run_id, read_run_folders
 from edgeflow.sources.sinks import write_counts
 
 
-def clean_follow_edges_job(follows: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
+def clean_follow_edges_job(follows: DataFrame, base_dir: str) -> DataFrame:
     """Write the clean edge table and the quarantined rows; returns the clean table.
 
-    Each run appends a new committed run to both tables, and readers see the
-    newest committed one, so a rerun replaces the table and never adds to it.
+    A run's tables are ``edges`` and ``quarantine`` in a new folder below
+    ``base_dir``, which so holds exactly one copy of each.  ``clean_follow_tables``
+    reads those of the newest complete run: a rerun replaces the tables.
     """
-    spark = follows.sparkSession
+    spark, run = follows.sparkSession, new_run_id()
     clean, bad = clean_follow_edges(follows)
-    run_id = new_run_id()
-    append_run(clean, table_dir, run_id)
-    append_run(bad, quarantine_dir, run_id)
-    commit(spark, f"{table_dir}/_runs", spark.range(1).select(F.lit(run_id).alias("run")))
-    return latest_committed(spark, table_dir, f"{table_dir}/_runs", clean.schema)
+    clean.write.parquet(f"{base_dir}/{run}/edges")
+    bad.write.parquet(f"{base_dir}/{run}/quarantine")
+    commit(spark, f"{base_dir}/_runs", spark.range(1).select(F.lit(run).alias("run")))
+    return read_run_folders(spark, base_dir, "edges", clean.schema, [run])
+
+
+def clean_follow_tables(spark: SparkSession, base_dir: str, follows_schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """The clean edges and the quarantined rows of the newest complete run (empty before the first)."""
+    newest = committed_runs(spark, base_dir)[-1:]
+    clean, bad = clean_follow_edges(spark.createDataFrame([], follows_schema))
+    return tuple(read_run_folders(spark, base_dir, name, df.schema, newest) for name, df in (("edges", clean), ("quarantine", bad)))
 
 
 def follow_history_job(follows: DataFrame, events: DataFrame, table_dir: str) -> DataFrame:

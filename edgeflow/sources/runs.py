@@ -1,9 +1,9 @@
-"""Append-only tables with committed runs.
+"""Tables with committed runs.
 
-A job writes its rows under a new ``run`` partition and, only after every
-output of the run is written, appends the run to a manifest table.  Readers
-see committed runs only, so a job that stops halfway leaves nothing visible,
-and a rerun replaces what readers see without deleting any file.
+A job writes its rows under a new ``run`` partition or folder and, only after
+every output of the run is written, appends the run to a manifest table.  Readers
+see committed runs only, so a job that stops halfway leaves nothing visible, and a
+rerun replaces what readers see without deleting any file.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 
 def new_run_id() -> str:
@@ -37,24 +37,19 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def read_runs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Every run's rows of the table at ``path``; empty (with ``schema`` and ``run``) before any row."""
-    stored = read_if_present(spark, path)
-    if stored is None:
-        return spark.createDataFrame([], StructType([*schema.fields, StructField("run", StringType())]))
-    return stored
-
-
 def commit(spark: SparkSession, manifest: str, rows: DataFrame) -> None:
     """Record committed runs (``rows`` holds a ``run`` column and any keys)."""
     rows.write.mode("append").parquet(manifest)
 
 
-def latest_committed(spark: SparkSession, path: str, manifest: str, schema: StructType) -> DataFrame:
-    """The rows of the newest committed run of a whole-table job (empty before the first)."""
-    rows = read_runs(spark, path, schema)
-    runs = read_if_present(spark, manifest)
-    if runs is None:
-        return rows.where(F.lit(False)).drop("run")
-    newest = runs.agg(F.max("run")).first()[0]
-    return rows.where(F.col("run") == newest).drop("run")
+def committed_runs(spark: SparkSession, base_dir: str) -> list[str]:
+    """The committed runs of a job that keeps each run in a folder of its own, oldest first."""
+    manifest = read_if_present(spark, f"{base_dir}/_runs")
+    return [] if manifest is None else sorted(r.run for r in manifest.select("run").distinct().collect())
+
+
+def read_run_folders(spark: SparkSession, base_dir: str, name: str, schema: StructType, runs: list[str]) -> DataFrame:
+    """The table ``name`` of the given runs; empty without runs."""
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{base_dir}/{run}/{name}" for run in runs))

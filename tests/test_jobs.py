@@ -5,10 +5,9 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from edgeflow.plans import edge_jobs
-from edgeflow.plans.table_jobs import clean_follow_edges_job, token_count_job
+from edgeflow.plans import edge_jobs, table_jobs
+from edgeflow.plans.table_jobs import clean_follow_edges_job, clean_follow_tables, token_count_job
 from edgeflow.sources.lines import read_lines
-from edgeflow.sources.runs import latest_committed
 
 # Export lines made up for the test, with a header, bad lines and a repeat.
 LINES = [
@@ -37,12 +36,25 @@ def test_filter_edge_file_writes_lines_and_quarantine(spark, scratch):
         edge_jobs.filter_edge_file(lines_df(spark), f"{scratch}/out", f"{scratch}/bad2", max_id=1000)
 
 
-def test_ingest_rerun_does_not_duplicate(spark, scratch):
-    first = sorted(tuple(r) for r in edge_jobs.ingest_edge_lines(lines_df(spark), f"{scratch}/t", f"{scratch}/q").collect())
-    assert len(first) == 5
-    again = edge_jobs.ingest_edge_lines(lines_df(spark).where("file = 'f2'"), f"{scratch}/t", f"{scratch}/q")
-    assert sorted(tuple(r) for r in again.collect()) == first
-    assert spark.read.parquet(f"{scratch}/q").count() == 4
+class Stopped(Exception):
+    """A job that is stopped between writing and committing."""
+
+
+def stop(*_):
+    raise Stopped
+
+
+def test_ingest_after_a_stop_and_reruns_holds_each_line_once(spark, scratch, monkeypatch):
+    base = f"{scratch}/ingest"
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(edge_jobs, "commit", stop)
+        edge_jobs.ingest_edge_lines(lines_df(spark).where("file = 'f1'"), base)
+    assert edge_jobs.ingested_lines(spark, base).count() == 0
+    for files in ("file = 'f1'", "true", "file = 'f2'"):
+        edges = edge_jobs.ingest_edge_lines(lines_df(spark).where(files), base)
+    assert sorted(map(tuple, edges.collect())) == [("f1", 2, 1, 2), ("f1", 3, 2, 3), ("f1", 4, 3, 1), ("f1", 5, 1, 2), ("f2", 2, 3, 2000)]
+    bad = edge_jobs.ingested_lines(spark, base, "quarantine").collect()
+    assert sorted(map(tuple, bad)) == [("f1", 1, LINES[0][2]), ("f1", 6, "x,1"), ("f2", 1, LINES[0][2]), ("f2", 3, "")]
 
 
 def test_chained_job_counts_each_stage(spark, scratch):
@@ -73,12 +85,19 @@ def test_token_count_lines_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in counts.collect()) == sorted([("(a,b)", 1), ("x\r", 1), ("x", 2), ("", 2)])
 
 
-def test_clean_edges_rerun_replaces(spark, scratch):
+def test_clean_edges_after_a_stop_and_a_rerun(spark, scratch, monkeypatch):
     follows = spark.createDataFrame(
         [(1, 2, None, "web"), (1, 2, None, "ios"), (3, 3, None, None), (4, None, None, None)],
         "follower long, followee long, followed_at timestamp, via string",
     )
-    for _ in range(2):
-        clean = clean_follow_edges_job(follows, f"{scratch}/clean", f"{scratch}/bad")
-        assert [(r.src, r.dst, r.n) for r in clean.collect()] == [(1, 2, 2)]
-        assert latest_committed(spark, f"{scratch}/bad", f"{scratch}/clean/_runs", follows.schema).count() == 2
+    base = f"{scratch}/clean"
+    clean_follow_edges_job(follows, base)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(table_jobs, "commit", stop)
+        clean_follow_edges_job(follows.limit(0), base)
+    clean, bad = clean_follow_tables(spark, base, follows.schema)
+    assert [(r.src, r.dst, r.n) for r in clean.collect()] == [(1, 2, 2)] and bad.count() == 2
+    more = follows.unionByName(spark.createDataFrame([(5, 6, None, None)], follows.schema))
+    returned = clean_follow_edges_job(more, base)
+    clean, bad = clean_follow_tables(spark, base, follows.schema)
+    assert sorted(r.src for r in clean.collect()) == sorted(r.src for r in returned.collect()) == [1, 5] and bad.count() == 2
