@@ -96,14 +96,17 @@ def read_id_files(spark: SparkSession, folder: str, with_ids: bool = True) -> Da
                 begins = ends - row["lengths"]
                 view = memoryview(ids.tobytes())
                 sums = [zlib.crc32(view[4 * a : 4 * b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
-                lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(ids)), pa.int32()), pa.array(ids.astype(np.int32)))
+                ids_of = schema.field(4).type
+                lists = pa.nulls(len(sums), ids_of)
+                if with_ids:
+                    lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(ids)), pa.int32()), pa.array(ids.astype(np.int32))).cast(ids_of)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(row["doc_ids"], pa.int64()),
                         pa.array(begins + row["start"], pa.int64()),
                         pa.array(row["lengths"], pa.int64()),
                         pa.array(sums, pa.int64()),
-                        lists.cast(schema.field(4).type) if with_ids else pa.nulls(len(sums), schema.field(4).type),
+                        lists,
                     ],
                     schema=schema,
                 )

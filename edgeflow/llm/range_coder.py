@@ -41,7 +41,7 @@ class _Model:
         self.order2 = np.zeros(blocks * SLOTS, np.uint32)
         self.last = np.zeros(blocks, np.uint32)
         self.before = np.zeros(blocks, np.uint32)
-        self.outcome = np.zeros(blocks, np.int64)
+        self.outcome = self.lanes  # the last outcome's place in the tables by context
         # That order 2 is right, and that order 1 is if order 2 isn't: in the block, and by context.
         self.overall = [np.full(blocks, START, np.int32) for _ in range(2)]
         self.by_context = [np.full(6 * blocks, START, np.int32) for _ in range(2)]
@@ -68,7 +68,7 @@ class _Model:
         self.slot2 = self.tables + (two >> np.uint32(23))
         self.guess1 = self.order1.take(self.slot1)
         self.guess2 = self.order2.take(self.slot2)
-        self.context = (self.outcome * 2 + (self.guess1 == self.guess2)) * self.blocks + self.lanes
+        self.context = self.outcome + (self.guess1 == self.guess2) * self.blocks
         # Shifts divide by the sum of two certain chances and by TOTAL; every outcome keeps a share.
         self.found = [chances.take(self.context) for chances in self.by_context]
         second, first = (
@@ -89,12 +89,14 @@ class _Model:
         self.order1[self.slot1] = ids
         self.order2[self.slot2] = ids
         self.before, self.last = self.last, ids
-        self.outcome = right2 * 2 + right1
-        for k, right in enumerate((right2, right1)):
-            aim = right * np.int32(CERTAIN)
-            told = 1 if k == 0 else ~right2
-            self.overall[k] += (aim - self.overall[k] >> RATE) * told
-            self.by_context[k][self.context] = self.found[k] + (aim - self.found[k] >> RATE) * told
+        self.outcome = right2 * (4 * self.blocks) + right1 * (2 * self.blocks) + self.lanes
+        aim = right2 * np.int32(CERTAIN)
+        self.overall[0] += aim - self.overall[0] >> RATE
+        self.by_context[0][self.context] = self.found[0] + (aim - self.found[0] >> RATE)
+        # Order 1 was only asked where order 2 was wrong.
+        asked, aim = ~right2, right1 * np.int32(CERTAIN)
+        self.overall[1] += (aim - self.overall[1] >> RATE) * asked
+        self.by_context[1][self.context] = self.found[1] + (aim - self.found[1] >> RATE) * asked
         self.recent.append(self.place)
         if len(self.recent) == RECOUNT_EVERY:
             self.counts += np.bincount(np.concatenate(self.recent), minlength=len(self.counts))
