@@ -49,9 +49,11 @@ def _ranked_up() -> Column:
     )
 
 
-def _ranked(w: DataFrame) -> DataFrame:
+def ranked_pairs(w: DataFrame) -> DataFrame:
     """``src, dst, w, up``, stored once: every pair with whether dst ranks above src.
 
+    ``w`` may be anything known about the pair; it is carried along.
+
     Ranks count distinct neighbour pairs without self-follows.  Self-follow
     rows are kept (with ``up`` unset) so the walks through them read the
     same stored table.
@@ -67,7 +69,8 @@ def _ranked(w: DataFrame) -> DataFrame:
     return stored(ranked)
 
 
-def _cycles_of_ranked(ranked: DataFrame, replicate: bool) -> DataFrame:
+def cycle_sides(ranked: DataFrame, replicate: bool = False) -> DataFrame:
+    """``a, b, c, w1, w2, w3``: each 3-cycle once, with ``w`` of its pairs a->b, b->c and c->a."""
     plain = ranked.where(F.col("src") != F.col("dst"))
     up = F.col("up")
     out_hi = plain.where(up).select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("w").alias("w1"))
@@ -78,9 +81,11 @@ def _cycles_of_ranked(ranked: DataFrame, replicate: bool) -> DataFrame:
     # No salting is needed here: a vertex pairs only neighbours ranked above
     # it, which number at most sqrt(2 * pairs), so no key holds a large share.
     wedges = out_hi.join(in_hi, "a").where(F.col("b") != F.col("c"))
-    return wedges.join(middle, ["b", "c"]).select(
-        "a", "b", "c", (F.col("w1") * F.col("w2") * F.col("w3")).alias("weight")
-    )
+    return wedges.join(middle, ["b", "c"]).select("a", "b", "c", "w1", "w2", "w3")
+
+
+def _cycles_of_ranked(ranked: DataFrame, replicate: bool) -> DataFrame:
+    return cycle_sides(ranked, replicate).select("a", "b", "c", (F.col("w1") * F.col("w2") * F.col("w3")).alias("weight"))
 
 
 def cycles(w: DataFrame, replicate: bool = False) -> DataFrame:
@@ -92,7 +97,7 @@ def cycles(w: DataFrame, replicate: bool = False) -> DataFrame:
     read broadcast copies of the edges, so neither join shuffles; the caller
     proves the edges small enough first.
     """
-    return _cycles_of_ranked(_ranked(w), replicate)
+    return _cycles_of_ranked(ranked_pairs(w), replicate)
 
 
 def _loops(w: DataFrame) -> DataFrame:
@@ -117,7 +122,7 @@ def closed_triples(edges: DataFrame) -> DataFrame:
     ``weight = A[a,b] A[b,c] A[c,a]`` is the number of edge-row triples that
     form the walk; the weights sum to trace(A^3).
     """
-    w = _ranked(weighted_pairs(edges))
+    w = ranked_pairs(weighted_pairs(edges))
     cyc = _cycles_of_ranked(w, False).select(
         F.inline(
             F.array(
@@ -153,7 +158,7 @@ def _trace_parts(edges: DataFrame, replicate: bool = False) -> DataFrame:
 
 
 def _trace_parts_of_pairs(pairs: DataFrame, replicate: bool = False) -> DataFrame:
-    w = _ranked(pairs)
+    w = ranked_pairs(pairs)
     parts = (
         _cycles_of_ranked(w, replicate).select(F.col("weight").alias("cyc"), F.lit(0).cast("long").alias("two"), F.lit(0).cast("long").alias("loop3"))
         .unionByName(_loop_round_trips(w).select(F.lit(0).cast("long").alias("cyc"), F.col("weight").alias("two"), F.lit(0).cast("long").alias("loop3")))

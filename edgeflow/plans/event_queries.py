@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeflow.operators import shared_follows, timed_cycles
+from edgeflow.operators import triangle_history as months
 from edgeflow.operators.events import follow_graph_changes as graph_changes
 from edgeflow.operators.events import valid_events
 from edgeflow.plans.table_jobs import follow_history_job
@@ -164,6 +165,22 @@ SELECT follower, followee, CAST(row_number() OVER (PARTITION BY follower, follow
   moment AS valid_from, until AS valid_to FROM pe WHERE action = 'follow'"""
 
 
+def triangle_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Follows and directed follow triangles at the end of every month."""
+    return months.triangle_history(follow_history(spark, folder))
+
+
+TRIANGLE_HISTORY_SQL = f"""WITH h AS ({FOLLOW_HISTORY_SQL}),
+m AS (SELECT DISTINCT CAST(date_trunc('month', t) AS DATE) AS month
+  FROM (SELECT valid_from AS t FROM h UNION ALL SELECT valid_to FROM h) WHERE t IS NOT NULL),
+f AS (SELECT DISTINCT month, follower AS s, followee AS d FROM m JOIN h
+  ON (valid_from IS NULL OR valid_from < month + INTERVAL 1 MONTH) AND (valid_to IS NULL OR valid_to >= month + INTERVAL 1 MONTH)),
+n AS (SELECT month, count(*) AS follows FROM f GROUP BY month),
+w AS (SELECT month, count(*) AS walks FROM f x JOIN f y USING (month) JOIN f z USING (month)
+  WHERE x.d = y.s AND y.d = z.s AND z.d = x.s GROUP BY month)
+SELECT month, coalesce(follows, 0) AS follows, coalesce(walks, 0) // 3 AS triangles FROM m LEFT JOIN n USING (month) LEFT JOIN w USING (month)"""
+
+
 def timed_follow_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """Follow rings as they formed: a follows b, then b follows c, then c follows a, within a week."""
     follows = valid_events(read_table(spark, folder, "follow_events")).where(F.col("action") == "follow")

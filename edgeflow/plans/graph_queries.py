@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeflow.operators import audiences, cores, cycle_groups, degrees, density, edges as ed, influence, lists, mutual, paths, quality, reach, triads, triangles as tri
+from edgeflow.operators import audiences, cores, cover, cycle_groups, degrees, density, edges as ed, influence, lists, mutual, paths, quality, reach, triads, triangles as tri
 from edgeflow.session import fresh_folder
 from edgeflow.sources.adjacency import read_adjacency, write_adjacency
 from edgeflow.sources.lines import parse_path_lines
@@ -420,6 +420,11 @@ def densest_follow_block(spark: SparkSession, folder: str) -> DataFrame:
     return density.densest_block(follow_edge_list(spark, folder))
 
 
+def audience_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifty accounts whose followers together make the largest audience: whom to ask to spread a message."""
+    return cover.audience_cover(follow_edge_list(spark, folder), 50)
+
+
 def compact_adjacency_files(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted follower lists in pieces of 1,000, stored as gaps and read back."""
     out = fresh_folder(spark, "adjacency")

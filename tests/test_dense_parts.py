@@ -8,6 +8,7 @@ import pyspark.sql.functions as F
 import pytest
 
 from edgeflow.operators.cores import core_numbers
+from edgeflow.operators.cover import audience_cover
 from edgeflow.operators.density import densest_block
 from edgeflow.operators.phrases import frequent_phrases
 from edgeflow.operators.shared_follows import shared_follow_periods
@@ -58,6 +59,22 @@ def test_densest_block(spark, rows):
         assert sum(got.values()) / 2 / len(got) >= 0.95 * best
 
 
+@pytest.mark.parametrize("rows,per_round", [(random_edges(7, 12, 60), 1), (random_edges(8, 60, 300), 9), (random_edges(8, 60, 300), 1_000), (HUB, 4), ([(1, 1)], 4)])
+def test_audience_cover(spark, rows, per_round):
+    followers = defaultdict(set)
+    for s, d in rows:
+        if s != d:
+            followers[d].add(s)
+    want, reached = [], set()
+    while len(want) < 20 and any(f - reached for f in followers.values()):
+        account = min(followers, key=lambda a: (-len(followers[a] - reached), a))
+        new = len(followers[account] - reached)
+        reached |= followers[account]
+        want.append((len(want) + 1, account, new, len(reached)))
+    got = audience_cover(spark.createDataFrame(rows, EDGES), 20, per_round)
+    assert sorted(map(tuple, got.collect())) == want
+
+
 DAY = 86_400
 
 

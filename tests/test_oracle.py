@@ -73,6 +73,7 @@ CASES = [
     (evq.follow_graph_changes, evq.FOLLOW_GRAPH_CHANGES_SQL),
     (evq.follow_backs, evq.FOLLOW_BACKS_SQL),
     (evq.follow_history, evq.FOLLOW_HISTORY_SQL),
+    (evq.triangle_history, evq.TRIANGLE_HISTORY_SQL),
     (evq.timed_follow_cycles, evq.TIMED_FOLLOW_CYCLES_SQL),
     (evq.shared_follow_periods, evq.SHARED_FOLLOW_PERIODS_SQL),
     (evq.follow_bursts, evq.FOLLOW_BURSTS_SQL),
