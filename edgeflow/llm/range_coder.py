@@ -43,8 +43,10 @@ class _Model:
         self.before = np.zeros(blocks, np.uint32)
         self.outcome = self.lanes  # the last outcome's place in the tables by context
         # That order 2 is right, and that order 1 is if order 2 isn't: in the block, and by context.
-        self.overall = [np.full(blocks, START, np.int32) for _ in range(2)]
-        self.by_context = [np.full(6 * blocks, START, np.int32) for _ in range(2)]
+        # Both chances stand side by side, so that one look-up finds and one store keeps them.
+        self.overall = np.full((blocks, 2), START, np.int32)
+        self.by_context = np.full((6 * blocks, 2), START, np.int32).view(np.int64).ravel()
+        self.right, self.asked = np.zeros((blocks, 2), np.int32), np.ones((blocks, 2), np.int32)
         # After the lengths comes a row for ids that need none; it takes the whole interval.
         self.none = longest + 1
         self.counts = np.ones((longest + 2) * blocks)
@@ -70,10 +72,8 @@ class _Model:
         self.guess2 = self.order2.take(self.slot2)
         self.context = self.outcome + (self.guess1 == self.guess2) * self.blocks
         # Shifts divide by the sum of two certain chances and by TOTAL; every outcome keeps a share.
-        self.found = [chances.take(self.context) for chances in self.by_context]
-        second, first = (
-            1 + ((a + b) * (TOTAL - 3) >> 17) for a, b in zip(self.overall, self.found, strict=True)
-        )
+        self.found = self.by_context.take(self.context).view(np.int32).reshape(-1, 2)
+        second, first = (1 + ((self.overall + self.found) * np.int32(TOTAL - 3) >> 17)).T
         self.end2 = second
         self.end1 = second + 1 + ((TOTAL - 2 - second) * first >> 12)
 
@@ -90,13 +90,12 @@ class _Model:
         self.order2[self.slot2] = ids
         self.before, self.last = self.last, ids
         self.outcome = right2 * (4 * self.blocks) + right1 * (2 * self.blocks) + self.lanes
-        aim = right2 * np.int32(CERTAIN)
-        self.overall[0] += aim - self.overall[0] >> RATE
-        self.by_context[0][self.context] = self.found[0] + (aim - self.found[0] >> RATE)
         # Order 1 was only asked where order 2 was wrong.
-        asked, aim = ~right2, right1 * np.int32(CERTAIN)
-        self.overall[1] += (aim - self.overall[1] >> RATE) * asked
-        self.by_context[1][self.context] = self.found[1] + (aim - self.found[1] >> RATE) * asked
+        self.right[:, 0], self.right[:, 1], self.asked[:, 1] = right2, right1, ~right2
+        aim = self.right * np.int32(CERTAIN)
+        self.overall += (aim - self.overall >> RATE) * self.asked
+        self.found += (aim - self.found >> RATE) * self.asked
+        self.by_context[self.context] = self.found.view(np.int64).ravel()
         self.recent.append(self.place)
         if len(self.recent) == RECOUNT_EVERY:
             self.counts += np.bincount(np.concatenate(self.recent), minlength=len(self.counts))
