@@ -6,6 +6,10 @@ grouped aggregations and joins over the edge list, and the number of rounds
 grows with the logarithm of the component size rather than its diameter.
 The edge list of every round is checkpointed into ``spark.checkpoint.dir``,
 which cuts the lineage so a lost executor costs at most one round.
+
+The smallest node of a large component soon has most of its edges.  Once the edge
+list is long enough for such hubs to matter, their edges are no longer gathered in
+one task (``skew.join_facts``).
 """
 
 from __future__ import annotations
@@ -13,22 +17,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeflow.operators.skew import HOT_ROWS, join_facts, may_hold_hot_keys
+
+
+def _beside(rows: DataFrame, least: DataFrame, hot_rows: int | None) -> DataFrame:
+    return rows.join(least, "u") if hot_rows is None else join_facts(rows, least, "u", hot_rows)
+
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, hot_rows: int | None) -> DataFrame:
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     return (
-        both.join(least, "u")
+        _beside(both, least, hot_rows)
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
         .distinct()
     )
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, hot_rows: int | None) -> DataFrame:
     down = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v"))
     least = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = _beside(down, least, hot_rows).select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = least.select("u", F.col("m").alias("v"))
     return moved.unionByName(centre).where(F.col("u") != F.col("v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
@@ -44,16 +54,21 @@ def _is_star_forest(e: DataFrame) -> bool:
     return e.groupBy("u").count().where(F.col("count") > 1).limit(1).count() == 0
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
+def connected_components(pairs: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """``node, component`` for every node of the undirected ``u, v`` edge list.
 
-    ``component`` is the smallest node id of the node's component.
+    ``component`` is the smallest node id of the node's component.  Nodes with more
+    than ``hot_rows`` edges are split.
     """
     e = pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(
         F.col("u") != F.col("v")
     ).distinct().checkpoint()
     while not _is_star_forest(e):
-        e = _small_star(_large_star(e)).checkpoint()
+        # A round never adds edges, so a short list has no hub in either half.
+        if may_hold_hot_keys(e, hot_rows):
+            e = _small_star(_large_star(e, hot_rows).checkpoint(), hot_rows).checkpoint()
+        else:
+            e = _small_star(_large_star(e, None), None).checkpoint()
     leaves = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return leaves.unionByName(roots)

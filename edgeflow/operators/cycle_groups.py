@@ -10,6 +10,10 @@ and Pinar, "On Identifying Strongly Connected Components in Parallel", 2000).
 
 A label's own label is a valid shortcut, which lets labels cross long paths in
 few rounds.  Each round is written to the checkpoint folder.
+
+In a large group most accounts soon carry the same label, and hubs have many edges.
+Once there are enough edges for that to matter, neither is gathered in one task
+(``skew.join_facts``).
 """
 
 from __future__ import annotations
@@ -17,28 +21,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeflow.operators.skew import HOT_ROWS, join_facts, may_hold_hot_keys
 from edgeflow.session import written
 
 
-def _spread(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _join(rows: DataFrame, facts: DataFrame, key: str, hot_rows: int | None) -> DataFrame:
+    return rows.join(facts, key) if hot_rows is None else join_facts(rows, facts, key, hot_rows)
+
+
+def _spread(nodes: DataFrame, links: DataFrame, hot_rows: int | None) -> DataFrame:
     """One round: labels of neighbours, then the labels of these labels."""
-    above = links.join(nodes.select(F.col("v").alias("s"), "above"), "s").select(F.col("d").alias("v"), "above", F.lit(None).cast("long").alias("below"))
-    below = links.join(nodes.select(F.col("v").alias("d"), "below"), "d").select(F.col("s").alias("v"), F.lit(None).cast("long").alias("above"), "below")
+    keep = (lambda df: df) if hot_rows is None else written
+    above = _join(links, nodes.select(F.col("v").alias("s"), "above"), "s", hot_rows).select(F.col("d").alias("v"), "above", F.lit(None).cast("long").alias("below"))
+    below = _join(links, nodes.select(F.col("v").alias("d"), "below"), "d", hot_rows).select(F.col("s").alias("v"), F.lit(None).cast("long").alias("above"), "below")
     own = nodes.select("v", "above", "below")
-    near = own.unionByName(above).unionByName(below).groupBy("v").agg(F.min("above").alias("above"), F.min("below").alias("below"))
+    near = keep(own.unionByName(above).unionByName(below).groupBy("v").agg(F.min("above").alias("above"), F.min("below").alias("below")))
     far_above = nodes.select(F.col("v").alias("above"), F.col("above").alias("far_above"))
     far_below = nodes.select(F.col("v").alias("below"), F.col("below").alias("far_below"))
     was = nodes.select("v", F.struct("above", "below").alias("was"))
-    after = near.join(far_above, "above").join(far_below, "below").join(was, "v")
+    after = _join(keep(_join(near, far_above, "above", hot_rows)), far_below, "below", hot_rows).join(was, "v")
     above, below = F.least("above", "far_above"), F.least("below", "far_below")
     return after.select("v", above.alias("above"), below.alias("below"), (F.struct(above, below) != F.struct("was.above", "was.below")).alias("moved"))
 
 
-def follow_cycle_groups(edges: DataFrame) -> DataFrame:
+def follow_cycle_groups(edges: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """``account, group_id``: the smallest account among all that reach the account and are reached by it.
 
     An account on no cycle with others is its own group.  Repeated edges and
-    self-follows only make their accounts appear.
+    self-follows only make their accounts appear.  Accounts and labels with more
+    than ``hot_rows`` rows are split.
     """
     # The 64-bit hash of one long is a permutation: priorities never collide.
     key = lambda c: F.xxhash64(F.col(c))
@@ -46,10 +57,11 @@ def follow_cycle_groups(edges: DataFrame) -> DataFrame:
     links = written(edges.where(F.col("src") != F.col("dst")).select(key("src").alias("s"), key("dst").alias("d")).distinct())
     found = None
     while not links.isEmpty():
+        split = hot_rows if may_hold_hot_keys(links, hot_rows) else None
         nodes = links.select(F.explode(F.array("s", "d")).alias("v")).distinct()
         nodes = nodes.select("v", F.col("v").alias("above"), F.col("v").alias("below"))
         while True:
-            nodes = written(_spread(nodes, links))
+            nodes = written(_spread(nodes, links, split))
             if nodes.where("moved").isEmpty():
                 break
         on_cycle = nodes.where(F.col("above") == F.col("below")).select("v", F.col("above").alias("root"))
@@ -57,9 +69,11 @@ def follow_cycle_groups(edges: DataFrame) -> DataFrame:
         labels = nodes.where(F.col("above") != F.col("below")).select("v", F.struct("above", "below").alias("label"))
         start = labels.select(F.col("v").alias("s"), F.col("label").alias("s_label"))
         end = labels.select(F.col("v").alias("d"), F.col("label").alias("d_label"))
-        links = written(links.join(start, "s").join(end, "d").where(F.col("s_label") == F.col("d_label")).select("s", "d"))
+        begun = _join(links, start, "s", split)
+        links = written(_join(begun if split is None else written(begun), end, "d", split).where(F.col("s_label") == F.col("d_label")).select("s", "d"))
     if found is None:
         return ids.select("account", F.col("account").alias("group_id"))
     rooted = written(ids.join(found, "v", "left").select("account", F.coalesce("root", "v").alias("root")))
     least = rooted.groupBy("root").agg(F.min("account").alias("group_id"))
-    return rooted.join(least, "root").select("account", "group_id")
+    split = hot_rows if may_hold_hot_keys(rooted, hot_rows) else None
+    return _join(rooted, least, "root", split).select("account", "group_id")

@@ -16,10 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeflow.operators.broadcast import DEFAULT_MAX_BYTES, bounded_count, max_broadcast_rows
+from edgeflow.operators.broadcast import DEFAULT_MAX_BYTES, bounded_count, checked_broadcast, max_broadcast_rows
+from edgeflow.session import written
 
 # Target join output rows per task for a hot key.
 DEFAULT_ROWS_PER_TASK = 20_000_000
+# Rows that a key may have before a join with one row per key treats it as hot.
+HOT_ROWS = 2_000_000
 
 
 def _salted(df: DataFrame, key: str, hot: DataFrame, split_here: str) -> DataFrame:
@@ -66,3 +69,23 @@ def salted_join(
     lhs = _salted(left, key, small.select(key, "salts", F.col("left_split").alias("_split")), "_split")
     rhs = _salted(right, key, small.select(key, "salts", (~F.col("left_split")).alias("_split")), "_split")
     return lhs.join(rhs, [key, "_salt"]).drop("_salt")
+
+
+def may_hold_hot_keys(rows: DataFrame, hot_rows: int = HOT_ROWS) -> bool:
+    """False if ``rows`` is too short for any key to be hot; the check stops early."""
+    return bounded_count(rows, hot_rows) > hot_rows
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """``rows.join(facts, key)`` for ``facts`` with one row per key, without gathering the rows of a hot key.
+
+    At most rows / ``hot_rows`` keys are hot.  Their facts are replicated, so their
+    rows stay where they are; all other rows are shuffled.  ``rows`` is read three
+    times and should be stored.
+    """
+    hot = written(rows.groupBy(key).count().where(F.col("count") > hot_rows).select(key))
+    few = None if hot.isEmpty() else checked_broadcast(hot)
+    replicated = None if few is None else checked_broadcast(written(facts.join(few, key, "left_semi")))
+    if replicated is None:
+        return rows.join(facts, key)
+    return rows.join(replicated, key).unionByName(rows.join(few, key, "left_anti").join(facts, key))

@@ -6,9 +6,12 @@ from itertools import combinations
 
 import pytest
 
+from edgeflow.operators.components import connected_components
 from edgeflow.operators.cycle_groups import follow_cycle_groups
 from edgeflow.operators.influence import account_rank
+from edgeflow.operators.paths import close_paths, two_hop_paths
 from edgeflow.operators.reach import degrees_of_separation
+from edgeflow.operators.skew import join_facts
 from edgeflow.operators.triads import triad_census
 
 EDGES = "src long, dst long"
@@ -47,6 +50,34 @@ def test_cycle_groups(spark, rows):
     assert len(got) == len(accounts) and dict(map(tuple, got)) == expected
 
 
+def test_cycle_groups_with_split_hubs(spark):
+    # Ten rings through account 0, and a tail that leads out of them.
+    rows = [e for v in range(1, 30, 3) for e in ((0, v), (v, v + 1), (v + 1, v + 2), (v + 2, 0))] + [(0, 50), (50, 51)]
+    got = follow_cycle_groups(spark.createDataFrame(rows, EDGES), hot_rows=8).collect()
+    assert dict(map(tuple, got)) == dict.fromkeys(range(31), 0) | {50: 50, 51: 51}
+
+
+@pytest.mark.parametrize("hot_rows", [5, 1_000])
+def test_connected_components(spark, hot_rows):
+    rows = [(100, v) for v in range(60, 99)] + [(v, v + 1) for v in range(20)] + [(20, 100), (200, 201), (202, 201), (7, 7)]
+    got = connected_components(spark.createDataFrame(rows, "u long, v long"), hot_rows).collect()
+    assert sorted(map(tuple, got)) == [(v, 0) for v in [*range(21), *range(60, 99), 100]] + [(v, 200) for v in (200, 201, 202)]
+
+
+def test_facts_of_hot_keys_are_replicated(spark):
+    rows = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 0), (None, 0)], "k long, i long")
+    facts = spark.createDataFrame([(1, "a"), (2, "b"), (4, "c")], "k long, name string")
+    got = join_facts(rows, facts, "k", hot_rows=10).collect()
+    assert sorted(map(tuple, got)) == [(1, i, "a") for i in range(50)] + [(2, 0, "b")]
+
+
+def test_replicated_closing_join_equals_the_shuffled_one(spark):
+    edges = spark.createDataFrame(random_edges(9, accounts=12, n=60), EDGES)
+    paths = two_hop_paths(edges)
+    shuffled, replicated = (sorted(map(tuple, close_paths(paths, edges, s).collect())) for s in ("shuffle", "broadcast"))
+    assert shuffled == replicated and shuffled
+
+
 @pytest.mark.parametrize("rows", [random_edges(3), [(1, 2), (2, 3), (4, 3)]])
 def test_degrees_of_separation(spark, rows):
     steps = list(distances(rows).values())
