@@ -85,3 +85,21 @@ def test_sorted_lines_are_numbered_in_byte_order(spark):
     got = sorted(map(tuple, ed.numbered_lines(lines).collect()))
     assert got == [(1, "1,5"), (2, "10,2"), (3, "10,2"), (4, "2,1")]
     assert ed.numbered_lines(lines.limit(0)).count() == 0
+
+
+def most_ends_in_a_row(rows, end, length):
+    """How many different ends ``length`` neighbouring rows of a partition hold at most."""
+    parts = rows.rdd.mapPartitions(lambda part: [[r[end] for r in part]]).collect()
+    return max(len(set(part[i : i + length])) for part in parts for i in range(0, len(part), length) if part)
+
+
+def hub_edges(spark):
+    """Account 0, followed by 100 accounts and following 3,000."""
+    ids = spark.range(1, 3001)
+    return ids.where("id <= 100").selectExpr("id AS src", "0L AS dst").unionByName(ids.selectExpr("0L AS src", "id AS dst"))
+
+
+def test_paths_through_a_hub_repeat_few_ends_at_a_time(spark):
+    found = paths.two_hop_paths(hub_edges(spark), rows_per_task=200_000)
+    assert found.count() == found.distinct().count() == 300_100
+    assert most_ends_in_a_row(found, "c", 3000) < 3 * paths.ENDS_PER_RUN
