@@ -109,3 +109,9 @@ def test_path_ends_through_a_hub_repeat_few_at_a_time(spark):
     found = paths.path_endpoints(paths.two_hop_paths(hub_edges(spark), rows_per_task=200_000))
     assert found.count() == 300_100
     assert most_ends_in_a_row(found, "dst", 3000) < 3 * paths.ENDS_PER_RUN
+
+
+def test_paths_too_many_to_replicate_repeat_few_ends_at_a_time(spark):
+    found = paths.two_hop_paths(hub_edges(spark), "broadcast", rows_per_task=200_000, max_bytes=1)
+    assert found.count() == 300_100
+    assert most_ends_in_a_row(found, "c", 3000) < 3 * paths.ENDS_PER_RUN
