@@ -29,3 +29,16 @@ def test_two_hop_reach_through_hubs(spark, hub_paths):
     expected = {a: len({c for b in out[a] for c in out.get(b, ())} - {a}) for a in list(out)}
     found = reach.two_hop_reach(spark.createDataFrame(edges, "src long, dst long"), hub_paths=hub_paths)
     assert sorted(map(tuple, found.collect())) == sorted((a, n) for a, n in expected.items() if n)
+
+
+@pytest.mark.parametrize("hub_paths", [40, 10**9])
+def test_recommendations_through_hubs(spark, hub_paths):
+    edges = hub_graph(4)
+    out = followees((a, b) for a, b in edges if a != b)
+    expected = []
+    for a in list(out):
+        score = Counter(c for b in out[a] for c in out.get(b, ()) if c != a and c not in out[a])
+        best = sorted(score.items(), key=lambda x: (-x[1], x[0]))[:4]
+        expected += [(a, c, n, i) for i, (c, n) in enumerate(best, 1)]
+    found = reach.followee_recommendations(spark.createDataFrame(edges, "src long, dst long"), k=4, hub_paths=hub_paths)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
