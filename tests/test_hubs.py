@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from edgeflow.operators import reach
+from edgeflow.operators import audiences, reach
 
 
 def hub_graph(seed):
@@ -42,3 +42,15 @@ def test_recommendations_through_hubs(spark, hub_paths):
         expected += [(a, c, n, i) for i, (c, n) in enumerate(best, 1)]
     found = reach.followee_recommendations(spark.createDataFrame(edges, "src long, dst long"), k=4, hub_paths=hub_paths)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("hub_paths", [40, 10**9])
+def test_similar_audiences_through_hubs(spark, hub_paths):
+    edges = hub_graph(5)
+    fans = followees((b, a) for a, b in edges if a != b)
+    expected = []
+    for x in fans:
+        near = [(-len(fans[x] & fans[y]) / len(fans[x] | fans[y]), y) for y in fans if y != x and fans[x] & fans[y]]
+        expected += [(x, i, y, len(fans[x] & fans[y]), -s) for i, (s, y) in enumerate(sorted(near)[:4], 1)]
+    found = audiences.similar_audiences(spark.createDataFrame(edges, "src long, dst long"), k=4, hub_paths=hub_paths)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
