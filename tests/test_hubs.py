@@ -54,3 +54,15 @@ def test_similar_audiences_through_hubs(spark, hub_paths):
         expected += [(x, i, y, len(fans[x] & fans[y]), -s) for i, (s, y) in enumerate(sorted(near)[:4], 1)]
     found = audiences.similar_audiences(spark.createDataFrame(edges, "src long, dst long"), k=4, hub_paths=hub_paths)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("hub_paths", [1, 40, 10**9])
+def test_two_hop_estimate_through_hubs(spark, hub_paths):
+    # Account 90 is followed by three accounts and follows only 91, one of them.
+    edges = [*hub_graph(6), (91, 90), (92, 90), (93, 90), (90, 91)]
+    out = followees(edges)
+    expected = {a: len({c for b in out[a] for c in out.get(b, ())} - {a}) for a in list(out)}
+    found = reach.two_hop_reach_estimate(spark.createDataFrame(edges, "src long, dst long"), hub_paths=hub_paths)
+    got = dict(map(tuple, found.collect()))
+    assert got.keys() == {a for a, n in expected.items() if n}
+    assert all(abs(n - expected[a]) <= 0.05 * expected[a] for a, n in got.items())
