@@ -66,3 +66,20 @@ def test_two_hop_estimate_through_hubs(spark, hub_paths):
     got = dict(map(tuple, found.collect()))
     assert got.keys() == {a for a, n in expected.items() if n}
     assert all(abs(n - expected[a]) <= 0.05 * expected[a] for a, n in got.items())
+
+
+@pytest.mark.parametrize("hub_paths", [1, 40, 10**9])
+def test_three_hop_estimate_through_hubs(spark, hub_paths):
+    # A chain of accounts far from the hubs, and one that leads to them.
+    edges = [*hub_graph(7)[60:], (100, 101), (101, 102), (102, 103), (103, 104), (110, 111), (111, 2)]
+    out = followees(edges)
+    expected = {}
+    for a in list(out):
+        near = set(out[a])
+        for _ in range(2):
+            near |= {c for b in near for c in out.get(b, ())}
+        expected[a] = len(near - {a})
+    found = reach.three_hop_reach_estimate(spark.createDataFrame(edges, "src long, dst long"), hub_paths=hub_paths)
+    got = dict(map(tuple, found.collect()))
+    assert got.keys() == {a for a in out if out[a] - {a}}
+    assert all(abs(n - expected[a]) <= 0.1 * expected[a] for a, n in got.items())
