@@ -7,6 +7,7 @@ from edgeflow.sources.tables import read_table
 
 import contextlib
 import io
+from itertools import groupby
 
 
 def plan_of(df):
@@ -111,6 +112,15 @@ def test_path_ends_through_a_hub_repeat_few_at_a_time(spark):
     assert most_ends_in_a_row(found, "dst", 3000) < 3 * paths.ENDS_PER_RUN
 
 
+def test_path_ends_through_a_hub_come_in_equal_runs(spark):
+    # Runs of one length repeat byte for byte where they are stored.
+    found = paths.path_endpoints(paths.two_hop_paths(hub_edges(spark), rows_per_task=200_000)).where("src > 0 AND dst > 0")
+    parts = found.rdd.mapPartitions(lambda part: [[r.src for r in part]]).collect()
+    runs = sorted(len(list(same)) for part in parts for _, same in groupby(part))
+    whole, rest = divmod(3000, paths.ENDS_PER_RUN)
+    assert runs == [rest] * 100 + [paths.ENDS_PER_RUN] * whole * 100
+
+
 def test_paths_too_many_to_replicate_repeat_few_ends_at_a_time(spark):
     found = paths.two_hop_paths(hub_edges(spark), "broadcast", rows_per_task=200_000, max_bytes=1)
     assert found.count() == 300_100
