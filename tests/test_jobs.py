@@ -67,6 +67,22 @@ def test_chained_job_counts_each_stage(spark, scratch):
     assert sorted(os.listdir(f"{scratch}/chain")) == ["closing", "edges", "paths", "quarantine"]
 
 
+def test_chained_job_stores_every_line_of_parallel_edges_in_little_space(spark, scratch):
+    ring = spark.range(200).selectExpr("'f' AS file", "id AS line_no", "explode(array('1,2', '2,3', '3,1')) AS line")
+    result = edge_jobs.triangle_count_chained(ring, f"{scratch}/ring")
+    assert tuple(result.report.first()) == (600, 120_000, 24_000_000, 8_000_000)
+    for stage, lines, n in (("paths", ["1,2,3", "2,3,1", "3,1,2"], 40_000), ("closing", ["1,2,1", "2,3,2", "3,1,3"], 8_000_000)):
+        stored = read_lines(spark, f"{scratch}/ring/{stage}").groupBy("line").count()
+        assert sorted(map(tuple, stored.collect())) == [(line, n) for line in lines]
+    assert sum(f.stat().st_size for f in os.scandir(f"{scratch}/ring/closing")) < 24_000_000 / 10
+
+
+def test_chained_job_without_edges_counts_nothing(spark, scratch):
+    lines = spark.createDataFrame([("f", 1, "bad"), ("f", 2, "7000,1")], "file string, line_no long, line string")
+    result = edge_jobs.triangle_count_chained(lines, f"{scratch}/none")
+    assert (result.edges, result.paths, result.closing_rows, result.triangles.first().triangles) == (0, 0, 0, 0)
+
+
 def test_closing_and_followee_jobs(spark, scratch):
     edges = spark.createDataFrame([("e", 1, "3,1"), ("e", 2, "3,1"), ("e", 3, "x")], "file string, line_no long, line string")
     paths = spark.createDataFrame([("p", 1, "1,2,3"), ("p", 2, "1,2"), ("p", 3, "5,6,7")], "file string, line_no long, line string")
