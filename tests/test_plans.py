@@ -1,7 +1,10 @@
 """Physical plans: pushdown, pruning, join strategies, no Python rows, no products."""
 
+from pyspark.sql import functions as F
+
 from conftest import edges_of
-from edgeflow.operators import edges as ed, paths, triangles as tri
+from edgeflow.operators import edges as ed, influence, paths, triangles as tri
+from edgeflow.session import dealt
 from edgeflow.sources.tables import read_table
 
 
@@ -125,3 +128,23 @@ def test_paths_too_many_to_replicate_repeat_few_ends_at_a_time(spark):
     found = paths.two_hop_paths(hub_edges(spark), "broadcast", rows_per_task=200_000, max_bytes=1)
     assert found.count() == 300_100
     assert most_ends_in_a_row(found, "c", 3000) < 3 * paths.ENDS_PER_RUN
+
+
+def test_dealt_rows_are_joined_in_place(spark):
+    rows = spark.range(1000).select((F.col("id") % 50).alias("k"), "id")
+    facts = spark.range(50).select(F.col("id").alias("k"), (F.col("id") * 2).alias("twice"))
+    table = dealt(rows.repartition(4, "k"), "k")
+    joined = table.join(facts.hint("shuffle_hash"), "k")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, joined.collect())) == sorted((i % 50, i, i % 50 * 2) for i in range(1000))
+    assert not any(t.name.startswith("edgeflow_") for t in spark.catalog.listTables())
+
+
+def test_ranks_are_sent_without_moving_the_edges(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(influence, "dealt", lambda df, key: tables.append(df) or dealt(df, key))
+    influence.account_rank(edges_of(spark, "1,2 2,3 3,1 4,1 1,5"))
+    pairs, _, *steps = tables
+    assert steps and pairs.columns == ["src", "dst"]
+    # The shares by source and the sums by followee; neither the edges nor the old ranks.
+    assert all(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2 for df in steps)
