@@ -3,6 +3,9 @@
 Of two friends, the one who follows fewer accounts is expanded, and each account
 found is looked up under the other.  A celebrity's many friends so never multiply
 with a long list of its own.
+
+Every followed account has one of 64 marks.  An account found whose mark none of the
+other friend's accounts has is not shared, and is dropped before the look-up.
 """
 
 from __future__ import annotations
@@ -32,11 +35,14 @@ def shared_follow_periods(history: DataFrame, until: Column) -> DataFrame:
         .where("from < to")
     )
     # Friends without periods of their own share nothing.
-    n = spans.groupBy("follower").count()
-    sized = friends.join(n.toDF("low", "n_low"), "low").join(n.toDF("high", "n_high"), "high")
+    mark = F.expr("shiftleft(1L, cast(pmod(xxhash64(followee), 64) AS int))")
+    n = spans.groupBy("follower").agg(F.count("*").alias("n"), F.bit_or(mark).alias("marks"))
+    sized = friends.join(n.toDF("low", "n_low", "low_marks"), "low").join(n.toDF("high", "n_high", "high_marks"), "high")
     small = F.col("n_low") <= F.col("n_high")
-    asked = sized.select(F.when(small, F.col("low")).otherwise(F.col("high")).alias("follower"), F.when(small, F.col("high")).otherwise(F.col("low")).alias("friend"))
-    own = salted_join(asked, spans, "follower")
+    either = lambda one, other, name: F.when(small, F.col(one)).otherwise(F.col(other)).alias(name)
+    alike = F.col("low_marks").bitwiseAND(F.col("high_marks"))
+    asked = written(sized.where(alike != 0).select(either("low", "high", "follower"), either("high", "low", "friend"), alike.alias("marks")))
+    own = salted_join(asked, spans, "follower").where(F.col("marks").bitwiseAND(mark) != 0).drop("marks")
     other = spans.select(F.col("follower").alias("friend"), "followee", F.col("from").alias("other_from"), F.col("to").alias("other_to"))
     both = own.join(other, ["friend", "followee"]).withColumn("micros", F.least("to", "other_to") - F.greatest("from", "other_from"))
     per_account = both.where("micros > 0").groupBy("follower", "friend", "followee").agg(F.sum("micros").alias("micros"))

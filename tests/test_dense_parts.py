@@ -108,6 +108,24 @@ def test_shared_follow_periods(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 2, 1, 10.0), (1, 3, 1, 2.0)]
 
 
+def test_only_accounts_that_may_be_shared_are_looked_up(spark):
+    rng = random.Random(8)
+    rows = sorted({(rng.randrange(12), rng.randrange(200), 0, rng.randrange(1, 9)) for _ in range(500)})
+    rows = list({row[:2]: row for row in rows if row[0] != row[1]}.values())
+    history = spark.createDataFrame(rows, "follower long, followee long, since long, til long").select(
+        "follower", "followee", F.timestamp_seconds("since").alias("valid_from"), F.timestamp_seconds("til").alias("valid_to")
+    )
+    until = {row[:2]: row[3] for row in rows}
+    want = {}
+    for low, high in {tuple(sorted(pair)) for pair in until}:
+        both = [min(til, until[high, x]) for (v, x), til in until.items() if v == low and (high, x) in until]
+        if both:
+            want[low, high] = (len(both), float(sum(both)))
+    got = shared_follow_periods(history, F.timestamp_seconds(F.lit(9)))
+    assert {(r.low, r.high): (r.shared_accounts, r.shared_seconds) for r in got.collect()} == want and want
+    assert "marks" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _tokens(line):
     return [""] if line == "" else line.rstrip(" ").split(" ") if line.rstrip(" ") else []
 
