@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from edgeflow.operators import cycle_groups
 from edgeflow.operators.components import connected_components
 from edgeflow.operators.cycle_groups import follow_cycle_groups
 from edgeflow.operators.influence import account_rank
@@ -57,6 +58,18 @@ def test_cycle_groups_with_split_hubs(spark):
     assert dict(map(tuple, got)) == dict.fromkeys(range(31), 0) | {50: 50, 51: 51}
 
 
+@pytest.mark.parametrize("rows", [random_edges(7, 40, 70), random_edges(8, 60, 75) + [(v, v + 1) for v in range(60, 65)] + [(65, 60), (3, 60)], CYCLE])
+def test_labels_spread_only_outside_the_busiest_group(spark, monkeypatch, rows):
+    left = []
+    monkeypatch.setattr(cycle_groups, "_busiest_group", lambda links, find=cycle_groups._busiest_group: left.append(find(links)) or left[0])
+    reached, accounts = distances(rows), {v for row in rows for v in row}
+    expected = {v: min([v] + [u for u in accounts if (u, v) in reached and (v, u) in reached]) for v in accounts}
+    assert dict(map(tuple, follow_cycle_groups(spark.createDataFrame(rows, EDGES), hot_rows=8).collect())) == expected
+    # The way around the long ring is left to the labels.
+    assert (left[0] is None) == (rows is CYCLE)
+    assert rows is CYCLE or left[0][1].count() < len({(s, d) for s, d in rows if s != d})
+
+
 @pytest.mark.parametrize("hot_rows", [5, 1_000])
 def test_connected_components(spark, hot_rows):
     rows = [(100, v) for v in range(60, 99)] + [(v, v + 1) for v in range(20)] + [(20, 100), (200, 201), (202, 201), (7, 7)]
