@@ -7,6 +7,7 @@ from itertools import combinations
 import pyspark.sql.functions as F
 import pytest
 
+from edgeflow.operators import cores
 from edgeflow.operators.cores import core_numbers
 from edgeflow.operators.cover import audience_cover
 from edgeflow.operators.density import densest_block
@@ -14,6 +15,7 @@ from edgeflow.operators.phrases import frequent_phrases
 from edgeflow.operators.shared_follows import shared_follow_periods
 from edgeflow.operators.timed_cycles import timed_follow_cycles
 from edgeflow.plans import token_queries as tq
+from edgeflow.session import dealt
 from edgeflow.sources.adjacency import read_adjacency, write_adjacency
 
 EDGES = "src long, dst long"
@@ -108,6 +110,13 @@ def test_shared_follow_periods(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 2, 1, 10.0), (1, 3, 1, 2.0)]
 
 
+def test_core_numbers_keep_the_links_in_place(spark, monkeypatch):
+    keys = []
+    monkeypatch.setattr(cores, "dealt", lambda df, key: keys.append(key) or dealt(df, key), raising=False)
+    got = core_numbers(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], EDGES))
+    assert sorted(map(tuple, got.collect())) == [(1, 2, 2), (2, 2, 2), (3, 3, 2), (4, 1, 1)] and keys == ["account"]
+
+
 def test_only_accounts_that_may_be_shared_are_looked_up(spark):
     rng = random.Random(8)
     rows = sorted({(rng.randrange(12), rng.randrange(200), 0, rng.randrange(1, 9)) for _ in range(500)})
