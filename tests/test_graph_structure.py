@@ -3,10 +3,11 @@
 import math
 import random
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
-from edgeflow.operators import cycle_groups
+from edgeflow.operators import cycle_groups, reach
 from edgeflow.operators.components import connected_components
 from edgeflow.operators.cycle_groups import follow_cycle_groups
 from edgeflow.operators.influence import account_rank
@@ -14,6 +15,7 @@ from edgeflow.operators.paths import close_paths, two_hop_paths
 from edgeflow.operators.reach import degrees_of_separation
 from edgeflow.operators.skew import join_facts
 from edgeflow.operators.triads import triad_census
+from edgeflow.session import checkpoint_root
 
 EDGES = "src long, dst long"
 
@@ -99,6 +101,23 @@ def test_degrees_of_separation(spark, rows):
     assert all(abs(n - sum(s <= hops for s in steps)) <= 0.1 * n for hops, n in got.items())
 
 
+def test_degrees_of_separation_in_turns(spark, monkeypatch):
+    monkeypatch.setattr(reach, "SKETCHES_PER_TASK", 20)
+    rows = random_edges(10, 300, 700) + [(v, 7) for v in range(0, 300, 3)]
+    steps = list(distances(rows).values())
+    got = dict(map(tuple, degrees_of_separation(spark.createDataFrame(rows, EDGES), links_at_once=10).collect()))
+    exact = {hops: sum(s <= hops for s in steps) for hops in range(1, max(steps) + 1)}
+    assert list(got) == list(exact)[: len(got)] and exact[len(got)] >= 0.99 * len(steps)
+    assert all(abs(n - exact[hops]) <= 0.1 * exact[hops] for hops, n in got.items())
+
+
+def test_degrees_of_separation_leaves_no_steps_on_disk(spark):
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.rglob("*.parquet"))
+    assert degrees_of_separation(spark.createDataFrame([(1, 2), (2, 3), (3, 4)], EDGES)).count() == 3
+    assert set(root.rglob("*.parquet")) == before
+
+
 @pytest.mark.parametrize("rows", [random_edges(4), [(v, 0) for v in range(1, 20)] + [(0, 50), (50, 51)]])
 def test_account_rank(spark, rows):
     pairs = {(s, d) for s, d in rows if s != d}
